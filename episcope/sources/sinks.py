@@ -29,8 +29,18 @@ def publish_table(df: DataFrame, path: str, mode: str = "overwrite",
     return reader.load(path).select(*df.columns)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame | None:
     """The table stored at ``path``, or ``None`` when nothing was written yet."""
+    if not path_exists(spark, path):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException:
