@@ -23,4 +23,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_location(data_dir, name))
+    location = table_location(data_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(location)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(location)
+    # A single landed file: watch its folder, restricted to that file name.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
