@@ -9,6 +9,7 @@ output instead of piling up copies.
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -59,8 +60,14 @@ def workspace(spark: SparkSession) -> str:
         if current:
             base = os.path.dirname(current.rstrip("/"))
     if not base:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or spark.episcope.workspace) to a shared folder")
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir (or spark.episcope.workspace) to a shared folder")
+        # Single-machine session: a private folder of this process is shared enough.
+        base = tempfile.mkdtemp(prefix="episcope-")
+        spark.sparkContext.setCheckpointDir(base)
+        spark.conf.set(WORKSPACE_CONF, base + "/episcope")
     return base.rstrip("/") + "/episcope"
 
 
