@@ -9,8 +9,9 @@ from episcope.operators import anomaly as A
 from episcope.operators import metrics as M
 from episcope.operators import panel as P
 from episcope.plans.weekly import DEFAULT_DISEASE, feature_frame, state_panel
-from episcope.session import table_path
+from episcope.session import run_path
 from episcope.sources import publish_table
+from episcope.sources.sinks import published_or_build
 
 FOREST_FEATURES = ["confirmed", "roll4_mean", "seasonal_dev", "cfr", "spike_ratio"]
 ALERT_COLUMNS = ["disease", "date", "year", "week", "state", "confirmed", "anomaly_score",
@@ -66,35 +67,45 @@ def _forest_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_scores(features: DataFrame, trees: int = 300, seed: int = 42,
-                  forest_path: str | None = None) -> DataFrame:
-    """Fit (and optionally persist) a forest per disease and score every row."""
+                  forest_path: str | None = None, scored_path: str | None = None) -> DataFrame:
+    """Fit (and optionally persist) a forest per disease and score every row.
+
+    With ``scored_path`` the scores are stored once, so later threshold and
+    grading passes read files instead of re-running the scoring tasks.
+    """
     forest = A.fit_isolation_forest(features, ["disease"], FOREST_FEATURES, ["state", "date"],
                                     trees=trees, seed=seed)
     if forest_path:
         forest = publish_table(forest, forest_path, partition_by=("disease",))
     else:
         forest = forest.cache()
-    return A.score_isolation_forest(features, forest, ["disease"], FOREST_FEATURES)
+    scored = A.score_isolation_forest(features, forest, ["disease"], FOREST_FEATURES)
+    return publish_table(scored, scored_path) if scored_path else scored
 
 
 def isolation_forest_scores(spark: SparkSession, data_dir: str, trees: int = 300,
                             seed: int = 42) -> DataFrame:
     """Per-disease isolation-forest score of every feature row (lower = more anomalous)."""
-    scored = forest_scores(_forest_input(spark, data_dir), trees, seed,
-                           table_path(spark, "forest"))
+    features = publish_table(_forest_input(spark, data_dir),
+                             run_path(spark, "forest_input", data_dir))
+    scored = forest_scores(features, trees, seed, run_path(spark, "forest", data_dir),
+                           run_path(spark, "forest_scores", data_dir))
     return scored.select("disease", "state", "date", "score")
 
 
-def alerts_frame(spark: SparkSession, data_dir: str, trees: int = 300, seed: int = 42,
-                 publish: bool = False) -> DataFrame:
-    """Scored, thresholded and graded state-weeks with alert descriptions."""
-    features = _forest_input(spark, data_dir)
-    scored = forest_scores(features, trees, seed,
-                           table_path(spark, "forest") if publish else None)
+def alerts_frame(spark: SparkSession, data_dir: str, trees: int = 300, seed: int = 42) -> DataFrame:
+    """Scored, thresholded and graded state-weeks with alert descriptions.
+
+    Features, forests, scores and thresholds are published under the
+    workspace (keyed by the data folder) as they are produced.
+    """
+    features = publish_table(_forest_input(spark, data_dir),
+                             run_path(spark, "forest_input", data_dir))
+    scored = forest_scores(features, trees, seed, run_path(spark, "forest", data_dir),
+                           run_path(spark, "forest_scores", data_dir))
     scored = scored.withColumn("label", F.col("is_outbreak"))
-    thresholds = A.tune_threshold(scored, label="label")
-    if publish:
-        thresholds = publish_table(thresholds, table_path(spark, "anomaly_thresholds"))
+    thresholds = publish_table(A.tune_threshold(scored, label="label"),
+                               run_path(spark, "anomaly_thresholds", data_dir))
     graded = A.assign_severity(scored, thresholds)
     graded = graded.withColumn("anomaly_score", F.bround("score", 4))
     return A.describe_alerts(graded)
@@ -103,31 +114,41 @@ def alerts_frame(spark: SparkSession, data_dir: str, trees: int = 300, seed: int
 def anomaly_alert_job(spark: SparkSession, data_dir: str, trees: int = 300,
                       seed: int = 42) -> DataFrame:
     """Publish alerts for every state-week, the forests, thresholds and F1 per disease."""
-    alerts = alerts_frame(spark, data_dir, trees, seed, publish=True)
+    alerts = alerts_frame(spark, data_dir, trees, seed)
     published = publish_table(alerts.select(*ALERT_COLUMNS, "is_outbreak"),
-                              table_path(spark, "alerts"), partition_by=("disease",))
+                              run_path(spark, "alerts", data_dir))
     report = M.classification_metrics(published, flag="is_anomaly", label="is_outbreak")
-    publish_table(report, table_path(spark, "alert_metrics"))
+    publish_table(report, run_path(spark, "alert_metrics", data_dir))
     return published.select(*ALERT_COLUMNS)
 
 
+def published_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert rows as last published by the alert job for ``data_dir`` (built when absent)."""
+    path = run_path(spark, "alerts", data_dir)
+
+    def build() -> DataFrame:
+        anomaly_alert_job(spark, data_dir)
+        return spark.read.parquet(path)
+    return published_or_build(spark, path, build)
+
+
 def summary_kpis(spark: SparkSession, data_dir: str, disease=DEFAULT_DISEASE, state=None,
                  year: int = 2024) -> DataFrame:
     """Headline figures of one disease (and optionally state)."""
-    return P.summary(state_panel(spark, data_dir), alerts_frame(spark, data_dir), disease,
+    return P.summary(state_panel(spark, data_dir), published_alerts(spark, data_dir), disease,
                      state, year)
 
 
 def anomaly_series(spark: SparkSession, data_dir: str, disease=DEFAULT_DISEASE,
                    state=None) -> DataFrame:
     """Per-date anomaly view of one disease."""
-    return A.anomaly_series(P.scope(alerts_frame(spark, data_dir), disease, state))
+    return A.anomaly_series(P.scope(published_alerts(spark, data_dir), disease, state))
 
 
 def hotspot_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert rows of each disease's highest-burden state."""
     top = P.top_states(state_panel(spark, data_dir), 1).select("disease", "state")
-    alerts = alerts_frame(spark, data_dir)
+    alerts = published_alerts(spark, data_dir)
     return alerts.join(top, ["disease", "state"], "left_semi").select(
         "disease", "date", "state", "confirmed", "anomaly_score", "severity")
 
@@ -136,7 +157,7 @@ def recent_alerts(spark: SparkSession, data_dir: str, disease=None, state=None,
                   limit: int = 20) -> DataFrame:
     """Newest flagged state-weeks; limit clamped to 1..200."""
     limit = max(1, min(int(limit), 200))
-    rows = P.scope(alerts_frame(spark, data_dir), disease, state).filter(F.col("is_anomaly"))
+    rows = P.scope(published_alerts(spark, data_dir), disease, state).filter(F.col("is_anomaly"))
     w = Window.orderBy(F.desc("date"), F.asc("disease"), F.asc("state"))
     top = rows.orderBy(F.desc("date"), F.asc("disease"), F.asc("state")).limit(limit)
     return top.withColumn("rank", F.row_number().over(w).cast("int")).select(
@@ -147,7 +168,7 @@ def recent_alerts(spark: SparkSession, data_dir: str, disease=None, state=None,
 def recent_status(spark: SparkSession, data_dir: str, disease=DEFAULT_DISEASE, state=None,
                   n: int = 26) -> DataFrame:
     """Last ``n`` dated points of the anomaly series with the latest traffic-light status."""
-    series = A.anomaly_series(P.scope(alerts_frame(spark, data_dir), disease, state))
+    series = A.anomaly_series(P.scope(published_alerts(spark, data_dir), disease, state))
     latest = series.orderBy(F.desc("date")).limit(n)
     w = Window.orderBy(F.desc("date"))
     newest = F.first("severity").over(w.rowsBetween(Window.unboundedPreceding,

@@ -13,8 +13,9 @@ from episcope.operators import metrics as M
 from episcope.operators import risk as R
 from episcope.operators import scaling as S
 from episcope.operators import svm as V
-from episcope.session import table_path
+from episcope.session import run_path
 from episcope.sources import publish_once, publish_table, read_table
+from episcope.sources.sinks import published_or_build
 
 DEFAULT_DISEASE = "lassa_fever"
 
@@ -32,7 +33,7 @@ def normalized_line_list(spark: SparkSession, data_dir: str, years=None) -> Data
 def line_list_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the normalised line list (one row per serial)."""
     rows = normalized_line_list(spark, data_dir).select(*L.NORMALIZED_COLUMNS)
-    return publish_table(rows, table_path(spark, "line_list_normalized"))
+    return publish_table(rows, run_path(spark, "line_list_normalized", data_dir))
 
 
 def case_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def monthly_history_events(spark: SparkSession, data_dir: str,
                            disease: str = DEFAULT_DISEASE) -> DataFrame:
     """Seed the surveillance-events table with monthly history, once."""
     events = L.monthly_events(normalized_line_list(spark, data_dir), disease)
-    stored = publish_once(events, table_path(spark, "surveillance_events_history"),
+    stored = publish_once(events, run_path(spark, "surveillance_events_history", data_dir),
                           ["state", "report_date", "disease", "source"])
     return stored.filter(F.col("disease") == disease)
 
@@ -92,9 +93,9 @@ def outbreak_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return frame.select("state", "ord", x.alias("x"), F.col("outbreak").alias("label"))
 
 
-def _online_result(spark: SparkSession, rows: DataFrame, order, name: str,
+def _online_result(spark: SparkSession, data_dir: str, rows: DataFrame, order, name: str,
                    bucket_width=None) -> DataFrame:
-    work = table_path(spark, f"online_svm/{name}")
+    work = run_path(spark, f"online_svm/{name}", data_dir)
     scored, summary = V.online_svm(rows, "x", "label", order, work, bucket_width=bucket_width)
     auc = M.roc_auc(scored, by=None, score="margin", label="label")
     f1 = M.classification_metrics(scored.withColumn("_f", F.col("margin") > 0), by=None,
@@ -104,57 +105,68 @@ def _online_result(spark: SparkSession, rows: DataFrame, order, name: str,
           json.dumps(summary["state"]), summary["dim"])],
         "model string, mean string, std string, state string, dim int")
     publish_table(model, f"{work}/model")
-    return auc.crossJoin(f1).select(
+    result = auc.crossJoin(f1).select(
         F.lit(name).alias("model"), F.lit(summary["n_warm"]).cast("long").alias("n_warm"),
         F.lit(summary["n_scored"]).cast("long").alias("n_scored"), "auc", "f1")
+    return publish_table(result, run_path(spark, f"model_metrics/{name}", data_dir))
 
 
 def diagnosis_online_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prequential online SVM for the positive label."""
     rows = case_training_rows(spark, data_dir, "positive")
-    return _online_result(spark, rows, ["ord", "serial"], "positive", bucket_width=1 << 16)
+    return _online_result(spark, data_dir, rows, ["ord", "serial"], "positive",
+                          bucket_width=1 << 16)
 
 
 def death_online_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prequential online SVM for the deceased label."""
     rows = case_training_rows(spark, data_dir, "deceased")
-    return _online_result(spark, rows, ["ord", "serial"], "deceased", bucket_width=1 << 16)
+    return _online_result(spark, data_dir, rows, ["ord", "serial"], "deceased",
+                          bucket_width=1 << 16)
 
 
 def outbreak_online_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prequential online SVM for the state-month outbreak label."""
-    return _online_result(spark, outbreak_training_rows(spark, data_dir), ["ord", "state"],
-                          "outbreak")
+    return _online_result(spark, data_dir, outbreak_training_rows(spark, data_dir),
+                          ["ord", "state"], "outbreak")
 
 
 def outbreak_batch_svm(spark: SparkSession, data_dir: str, c: float = 0.1) -> DataFrame:
     """Batch SVM on the first 70% of state-months in time order, tested on the rest."""
-    frame = V.global_positions(outbreak_frame(spark, data_dir), ["ord", "state"])
+    frame = publish_table(V.global_positions(outbreak_frame(spark, data_dir), ["ord", "state"]),
+                          run_path(spark, "batch_svm/frame", data_dir))
     n = frame.count()
     cut = int(n * 0.7)
-    train = frame.filter(F.col("position") < cut)
+    train = frame.filter(F.col("position") < cut).cache()
     test = frame.filter(F.col("position") >= cut)
     scored, coef, intercept, mean, std = V.batch_svm(train, test, L.FRAME_FEATURES, "outbreak",
                                                      c=c)
+    train.unpersist()
     params = spark.createDataFrame(
         [("outbreak_batch", json.dumps(L.FRAME_FEATURES), json.dumps(coef), intercept,
           json.dumps(mean), json.dumps(std))],
         "model string, features string, coefficients string, intercept double, "
         "mean string, std string")
-    publish_table(params, table_path(spark, "batch_svm/outbreak"))
+    publish_table(params, run_path(spark, "batch_svm/outbreak", data_dir))
+    scored = publish_table(scored.select("position", "outbreak", "margin"),
+                           run_path(spark, "batch_svm/scored", data_dir))
     auc = M.roc_auc(scored, by=None, score="margin", label="outbreak")
     f1 = M.classification_metrics(scored.withColumn("_f", F.col("margin") > 0), by=None,
                                   flag="_f", label="outbreak").select("f1")
-    return auc.crossJoin(f1).select(
+    result = auc.crossJoin(f1).select(
         F.lit("outbreak_batch").alias("model"), F.lit(cut).cast("long").alias("n_train"),
         F.lit(n - cut).cast("long").alias("n_test"), "auc", "f1",
         F.lit(len(L.FRAME_FEATURES)).cast("int").alias("n_features"))
+    return publish_table(result, run_path(spark, "model_metrics/outbreak_batch", data_dir))
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Online versus batch outbreak model metrics side by side."""
-    return M.compare_models(outbreak_online_svm(spark, data_dir),
-                            outbreak_batch_svm(spark, data_dir))
+    """Online versus batch outbreak model metrics side by side (from the published runs)."""
+    online = published_or_build(spark, run_path(spark, "model_metrics/outbreak", data_dir),
+                                lambda: outbreak_online_svm(spark, data_dir))
+    batch = published_or_build(spark, run_path(spark, "model_metrics/outbreak_batch", data_dir),
+                               lambda: outbreak_batch_svm(spark, data_dir))
+    return M.compare_models(online, batch)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,9 @@ from episcope.operators import weather as Wx
 from episcope.plans import alerts as AL
 from episcope.plans.weekly import (DEFAULT_DISEASE, forecast_feature_build,
                                    national_series_frame, weekly_weather_table)
-from episcope.session import table_path
+from episcope.session import run_path
 from episcope.sources import publish_table
+from episcope.sources.sinks import published_or_build
 
 FORECAST_COLUMNS = ["disease", "horizon", "week", "predicted", "lower_ci", "upper_ci", "mae",
                     "rmse", "mape"]
@@ -41,14 +42,14 @@ def forecast_run(spark: SparkSession, data_dir: str, hidden: int = 64, epochs: i
                  patience: int = 20, seed: int = 42, publish: bool = True) -> DataFrame:
     """Train per-disease forecasters and return all their output rows (stored once)."""
     feats = forecast_feature_build(spark, data_dir)
-    feats = publish_table(feats, table_path(spark, "forecast_features"))
+    feats = publish_table(feats, run_path(spark, "forecast_features", data_dir))
     scalers = Fc.scaler_table(S.standardize_fit(feats, Fe.SEQUENCE_FEATURES, ["disease"],
                                                 F.col("year").between(2015, 2021)), ["disease"])
     seqs = Fe.make_sequences(feats)
     out = Fc.fit_forecasters(seqs, feats, ["disease"], Fe.SEQUENCE_FEATURES, scalers,
                              _climatology(spark, data_dir), horizon=4, hidden=hidden,
                              epochs=epochs, patience=patience, seed=seed)
-    return publish_table(out, table_path(spark, "forecast_run"), partition_by=("kind",))
+    return publish_table(out, run_path(spark, "forecast_run", data_dir), partition_by=("kind",))
 
 
 def forecast_job(spark: SparkSession, data_dir: str, hidden: int = 64, epochs: int = 250,
@@ -56,15 +57,24 @@ def forecast_job(spark: SparkSession, data_dir: str, hidden: int = 64, epochs: i
     """Publish 4-week forecasts with intervals and test metrics, plus the models."""
     run = forecast_run(spark, data_dir, hidden, epochs, patience, seed)
     publish_table(run.filter(F.col("kind") == "model").select("disease", "model"),
-                  table_path(spark, "forecast_models"))
+                  run_path(spark, "forecast_models", data_dir))
     forecasts = run.filter(F.col("kind") == "forecast").select(*FORECAST_COLUMNS)
-    return publish_table(forecasts, table_path(spark, "forecasts"))
+    return publish_table(forecasts, run_path(spark, "forecasts", data_dir))
+
+
+def published_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast rows as last published by the forecast job for ``data_dir`` (built when absent)."""
+    return published_or_build(spark, run_path(spark, "forecasts", data_dir),
+                              lambda: forecast_job(spark, data_dir))
 
 
 def forecast_view(spark: SparkSession, data_dir: str, disease: str = DEFAULT_DISEASE,
                   weeks: int = 4, state=None) -> DataFrame:
-    """First horizons of one disease's forecast with the first row's metrics."""
-    rows = forecast_job(spark, data_dir).filter(F.col("disease") == disease)
+    """First horizons of one disease's forecast with the first row's metrics.
+
+    The forecasts are national, so a ``state`` argument does not change them.
+    """
+    rows = published_forecasts(spark, data_dir).filter(F.col("disease") == disease)
     n = rows.count()
     keep = max(1, min(int(weeks), n))
     first = rows.orderBy("horizon").limit(1).select(
@@ -77,10 +87,10 @@ def forecast_view(spark: SparkSession, data_dir: str, disease: str = DEFAULT_DIS
 
 
 def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass or fail per disease for the forecast and anomaly models."""
-    forecasts = forecast_job(spark, data_dir)
-    first = forecasts.filter(F.col("horizon") == 1).select("disease", "mape")
-    alerts = AL.alerts_frame(spark, data_dir)
+    """Pass or fail per disease for the published forecast and anomaly models."""
+    first = (published_forecasts(spark, data_dir).filter(F.col("horizon") == 1)
+             .select("disease", "mape"))
+    alerts = AL.published_alerts(spark, data_dir)
     f1 = M.classification_metrics(alerts, flag="is_anomaly", label="is_outbreak").select(
         "disease", "f1")
     return M.scorecard(first, f1)
@@ -92,7 +102,7 @@ def national_validation_job(spark: SparkSession, data_dir: str, hidden: int = 64
     """Forecast and anomaly quality on the harmonised national series, per series."""
     keys = ["disease", "source"]
     series = publish_table(national_series_frame(spark, data_dir),
-                           table_path(spark, "validation_series"))
+                           run_path(spark, "validation_series", data_dir))
     n_rows = series.groupBy(*keys).agg(F.count("*").alias("n_rows"))
     feats = Fe.with_lags(series, keys, Fe.NATIONAL_LAGS)
     feats = Fe.with_week_cycle(Fe.with_past_rolling(feats, keys))
@@ -117,4 +127,4 @@ def national_validation_job(spark: SparkSession, data_dir: str, hidden: int = 64
     best = A.tune_threshold(scored, keys, label="is_outbreak").select(*keys, "f1")
     report = n_rows.join(mape, keys, "left").join(best, keys, "left").select(
         *keys, F.col("n_rows").cast("long"), "mape", "f1")
-    return publish_table(report, table_path(spark, "validation_metrics"))
+    return publish_table(report, run_path(spark, "validation_metrics", data_dir))

@@ -10,7 +10,7 @@ from episcope.operators import notify as N
 from episcope.operators import registry as G
 from episcope.operators import risk as R
 from episcope.plans.cases import DEFAULT_DISEASE, normalized_line_list, state_risk_ranking
-from episcope.session import table_path
+from episcope.session import run_path
 from episcope.sources import publish_once, publish_table, read_table
 
 
@@ -31,7 +31,7 @@ def case_registration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register submitted cases with their events and nested documents."""
     records = read_table(spark, data_dir, "case_records")
     stored = publish_registrations(registered_cases(spark, data_dir), records,
-                                   table_path(spark, "registry"))
+                                   run_path(spark, "registry", data_dir))
     return stored.select(*G.CASE_COLUMNS)
 
 
@@ -93,7 +93,7 @@ def case_events_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     cases = registered_cases(spark, data_dir)
     triage = R.triage(regs.dropDuplicates(["case_id"]), read_table(spark, data_dir, "states"))
     events = G.outgoing_events(cases, triage)
-    return publish_table(events, table_path(spark, "outgoing_case_events"), fmt="json")
+    return publish_table(events, run_path(spark, "outgoing_case_events", data_dir), fmt="json")
 
 
 # ---------------------------------------------------------------- notifications
@@ -127,6 +127,6 @@ def notification_fanout(spark: SparkSession, data_dir: str, disease: str = DEFAU
     signals = ranked.select("disease", F.col("state").alias("location"),
                             F.col("level").alias("severity"))
     outbox = N.fan_out(signals, read_table(spark, data_dir, "recipients"), receipts)
-    stored = publish_table(outbox, table_path(spark, "outbox"))
-    publish_once(N.outbox_to_log(stored), table_path(spark, "notification_log"), ["id"])
+    stored = publish_table(outbox, run_path(spark, "outbox", data_dir))
+    publish_once(N.outbox_to_log(stored), run_path(spark, "notification_log", data_dir), ["id"])
     return stored

@@ -12,7 +12,7 @@ from episcope.operators import features as Fe
 from episcope.operators import national as N
 from episcope.operators import panel as P
 from episcope.operators import weather as Wx
-from episcope.session import table_path
+from episcope.session import run_path
 from episcope.sources import publish_table, read_table
 
 DEFAULT_DISEASE = "lassa_fever"
@@ -31,9 +31,9 @@ def weekly_panel_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     counts = read_table(spark, data_dir, "weekly_counts")
     _, quarantined = P.split_weekly_counts(counts)
-    publish_table(quarantined, table_path(spark, "weekly_counts_quarantine"))
+    publish_table(quarantined, run_path(spark, "weekly_counts_quarantine", data_dir))
     panel = P.weekly_panel(counts)
-    return publish_table(panel, table_path(spark, "panel"),
+    return publish_table(panel, run_path(spark, "panel", data_dir),
                          partition_by=("disease", "year")).select(*P.PANEL_COLUMNS)
 
 
@@ -89,13 +89,13 @@ def weather_flatten_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode weather payloads to one row per location and day; quarantine bad bodies."""
     payloads = read_table(spark, data_dir, "weather_payloads")
     _, quarantined = Wx.decode_payloads(payloads)
-    publish_table(quarantined, table_path(spark, "weather_quarantine"))
+    publish_table(quarantined, run_path(spark, "weather_quarantine", data_dir))
     return Wx.flatten_weather(payloads)
 
 
 def weekly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the weekly weather table."""
-    return publish_table(weekly_weather_table(spark, data_dir), table_path(spark, "weather"))
+    return publish_table(weekly_weather_table(spark, data_dir), run_path(spark, "weather", data_dir))
 
 
 def weather_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def national_series_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def national_series_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the harmonised national series."""
-    return publish_table(national_series_frame(spark, data_dir), table_path(spark, "national"),
+    return publish_table(national_series_frame(spark, data_dir), run_path(spark, "national", data_dir),
                          partition_by=("disease",)).select(*N.NATIONAL_COLUMNS)
 
 
@@ -161,7 +161,7 @@ def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the per state-week feature table partitioned by disease."""
     features = feature_frame(spark, data_dir).select(*Fe.FEATURE_TABLE_COLUMNS)
-    return publish_table(features, table_path(spark, "features"),
+    return publish_table(features, run_path(spark, "features", data_dir),
                          partition_by=("disease",)).select(*Fe.FEATURE_TABLE_COLUMNS)
 
 

@@ -79,3 +79,14 @@ def table_path(spark: SparkSession, name: str) -> str:
 def checkpoint_path(spark: SparkSession, name: str) -> str:
     """Location of a streaming checkpoint inside the workspace."""
     return f"{workspace(spark)}/checkpoints/{name}"
+
+
+def source_tag(data_dir: str) -> str:
+    """Short stable tag of a data folder, used to key outputs published from it."""
+    import hashlib
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def run_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Workspace location of table ``name`` published from the tables in ``data_dir``."""
+    return f"{table_path(spark, name)}/src={source_tag(data_dir)}"

@@ -63,3 +63,14 @@ def publish_once(df: DataFrame, path: str, keys: Sequence[str],
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path).select(*df.columns)
+
+
+def published_or_build(spark: SparkSession, path: str, build) -> DataFrame:
+    """The table at ``path`` when a job has published it, else ``build()`` (which publishes).
+
+    Dashboard views read the outputs that the batch jobs publish, as a
+    serving layer does, instead of retraining models on every request.
+    """
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.parquet(path)
+    return build()
