@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from episcope.operators import groups as G
 from episcope.operators.lstm import LstmRegressor
 
 OUTPUT_FIELDS = [
@@ -154,12 +155,28 @@ def fit_forecasters(sequences: DataFrame, series: DataFrame, keys: Sequence[str]
     fn = _trainer(keys, list(names), scalers, climatology or {}, horizon, hidden, epochs,
                   patience, batch, seed)
     cols = list(dict.fromkeys([*keys, "date", "week", *names, "confirmed"]))
+    # One series per task: the slot column places each series in its own partition.
+    slots, parts, n = G.group_slots(sequences, keys)
+    left = G.spread_groups(sequences, keys, slots, parts, n)
     # Fresh column identities on the series side: both sides often derive from
     # the same scan, and the co-group must not confuse their columns.
-    right = series.select(*[F.col(c).alias(f"r_{c}") for c in cols])
+    right = G.spread_groups(
+        series.select(*[F.col(c).alias(f"r_{c}") for c in cols]), [f"r_{k}" for k in keys],
+        slots.select(*[F.col(k).alias(f"r_{k}") for k in keys], F.col(G.SLOT).alias(G.SLOT)),
+        parts, n)
 
     def run(seq: pd.DataFrame, ser: pd.DataFrame) -> pd.DataFrame:
-        return fn(seq, ser.rename(columns=lambda c: c[2:]))
-    return (sequences.groupBy(*keys)
-            .cogroup(right.groupBy(*[f"r_{k}" for k in keys]))
-            .applyInPandas(run, schema))
+        # A slot normally holds one series; with more series than partitions
+        # it holds several, trained one after another.
+        seq = seq.drop(columns=[G.SLOT])
+        ser = ser.drop(columns=[G.SLOT]).rename(columns=lambda c: c[2:])
+        seq_groups = dict(list(seq.groupby(keys, sort=False))) if len(seq) else {}
+        ser_groups = dict(list(ser.groupby(keys, sort=False))) if len(ser) else {}
+        outs = [fn(seq_groups.get(k, seq.iloc[0:0]), ser_groups.get(k, ser.iloc[0:0]))
+                for k in dict.fromkeys([*seq_groups, *ser_groups])]
+        if not outs:
+            return pd.DataFrame(columns=[f.name for f in schema.fields])
+        return pd.concat(outs, ignore_index=True)
+    # Co-group on the slot alone so both sides keep their one-group-per-task
+    # partitioning (co-partitioning needs every grouping key hashed).
+    return left.groupBy(G.SLOT).cogroup(right.groupBy(G.SLOT)).applyInPandas(run, schema)

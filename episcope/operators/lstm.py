@@ -15,7 +15,8 @@ import numpy as np
 
 
 def _sigmoid(x):
-    return 1.0 / (1.0 + np.exp(-np.clip(x, -40, 40)))
+    # Same function as 1 / (1 + exp(-x)), overflow-free without clipping.
+    return 0.5 * (1.0 + np.tanh(0.5 * x))
 
 
 class LstmRegressor:
@@ -41,39 +42,61 @@ class LstmRegressor:
         self.params["b2"][h:2 * h] = 1.0
 
     # ------------------------------------------------------------ forward / backward
-    @staticmethod
-    def _cell_forward(x, h_prev, c_prev, W, b, h):
-        z = np.concatenate([x, h_prev], axis=1) @ W + b
-        i, f, o = _sigmoid(z[:, :h]), _sigmoid(z[:, h:2 * h]), _sigmoid(z[:, 2 * h:3 * h])
-        g = np.tanh(z[:, 3 * h:])
-        c = f * c_prev + i * g
-        tc = np.tanh(c)
-        return o * tc, c, (x, h_prev, c_prev, i, f, o, g, tc)
-
-    @staticmethod
-    def _cell_backward(dh, dc, cache, W, h):
-        x, h_prev, c_prev, i, f, o, g, tc = cache
-        do = dh * tc
-        dc = dc + dh * o * (1 - tc ** 2)
-        di, df, dg = dc * g, dc * c_prev, dc * i
-        dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), do * o * (1 - o),
-                             dg * (1 - g ** 2)], axis=1)
-        xh = np.concatenate([x, h_prev], axis=1)
-        dW, db = xh.T @ dz, dz.sum(axis=0)
-        dxh = dz @ W.T
-        return dxh[:, :x.shape[1]], dxh[:, x.shape[1]:], dc * f, dW, db
+    # Layers run one after the other over the whole sequence: the input
+    # projection of every step and the weight gradients are single matrix
+    # products over all steps; only the recurrent products are per step.
+    def _layer_forward(self, X, W, b):
+        n, steps, d = X.shape
+        h = self.hidden
+        Wh = W[d:]
+        zx = (X.reshape(n * steps, d) @ W[:d] + b).reshape(n, steps, 4 * h)
+        H, C = np.empty((n, steps, h)), np.empty((n, steps, h))
+        A, TC = np.empty((n, steps, 4 * h)), np.empty((n, steps, h))
+        hp, cp = np.zeros((n, h)), np.zeros((n, h))
+        for t in range(steps):
+            z = zx[:, t] + hp @ Wh
+            a = A[:, t]
+            a[:, :3 * h] = _sigmoid(z[:, :3 * h])
+            a[:, 3 * h:] = np.tanh(z[:, 3 * h:])
+            cp = a[:, h:2 * h] * cp + a[:, :h] * a[:, 3 * h:]
+            tc = np.tanh(cp)
+            hp = a[:, 2 * h:3 * h] * tc
+            H[:, t], C[:, t], TC[:, t] = hp, cp, tc
+        return H, (X, H, C, A, TC)
+
+    def _layer_backward(self, dH, cache, W):
+        X, H, C, A, TC = cache
+        n, steps, d = X.shape
+        h = self.hidden
+        WhT = W[d:].T
+        dZ = np.empty((n, steps, 4 * h))
+        dh_next, dc_next = np.zeros((n, h)), np.zeros((n, h))
+        for t in reversed(range(steps)):
+            a = A[:, t]
+            i, f, o, g = a[:, :h], a[:, h:2 * h], a[:, 2 * h:3 * h], a[:, 3 * h:]
+            tc = TC[:, t]
+            dh = dH[:, t] + dh_next
+            dc = dc_next + dh * o * (1 - tc ** 2)
+            c_prev = C[:, t - 1] if t > 0 else np.zeros((n, h))
+            dz = dZ[:, t]
+            dz[:, :h] = dc * g * i * (1 - i)
+            dz[:, h:2 * h] = dc * c_prev * f * (1 - f)
+            dz[:, 2 * h:3 * h] = dh * tc * o * (1 - o)
+            dz[:, 3 * h:] = dc * i * (1 - g ** 2)
+            dh_next = dz @ WhT
+            dc_next = dc * f
+        h_prev = np.concatenate([np.zeros((n, 1, h)), H[:, :-1]], axis=1)
+        dz2 = dZ.reshape(n * steps, 4 * h)
+        dW = np.concatenate([X.reshape(n * steps, d).T @ dz2,
+                             h_prev.reshape(n * steps, h).T @ dz2], axis=0)
+        dX = (dz2 @ W[:d].T).reshape(n, steps, d)
+        return dX, dW, dz2.sum(axis=0)
 
     def forward(self, X, train: bool = False):
-        p, h = self.params, self.hidden
-        n, steps, _ = X.shape
-        h1, c1 = np.zeros((n, h)), np.zeros((n, h))
-        h2, c2 = np.zeros((n, h)), np.zeros((n, h))
-        caches1, caches2 = [], []
-        for t in range(steps):
-            h1, c1, k1 = self._cell_forward(X[:, t, :], h1, c1, p["W1"], p["b1"], h)
-            h2, c2, k2 = self._cell_forward(h1, h2, c2, p["W2"], p["b2"], h)
-            caches1.append(k1)
-            caches2.append(k2)
+        p = self.params
+        H1, cache1 = self._layer_forward(np.asarray(X, dtype=float), p["W1"], p["b1"])
+        H2, cache2 = self._layer_forward(H1, p["W2"], p["b2"])
+        h2 = H2[:, -1]
         mask = None
         hd = h2
         if train and self.dropout > 0:
@@ -82,11 +105,11 @@ class LstmRegressor:
         a = hd @ p["Wd"] + p["bd"]
         r = np.maximum(a, 0)
         y = (r @ p["Wo"] + p["bo"])[:, 0]
-        return y, (caches1, caches2, mask, hd, a, r)
+        return y, (cache1, cache2, mask, hd, a, r)
 
     def gradients(self, X, y):
-        p, h = self.params, self.hidden
-        pred, (caches1, caches2, mask, hd, a, r) = self.forward(X, train=True)
+        p = self.params
+        pred, (cache1, cache2, mask, hd, a, r) = self.forward(X, train=True)
         n = len(y)
         dy = (2.0 / n) * (pred - y)[:, None]
         g = {"Wo": r.T @ dy, "bo": dy.sum(axis=0)}
@@ -96,18 +119,10 @@ class LstmRegressor:
         dh2 = da @ p["Wd"].T
         if mask is not None:
             dh2 = dh2 * mask
-        for k in ("W1", "b1", "W2", "b2"):
-            g[k] = np.zeros_like(p[k])
-        dc2 = np.zeros((n, h))
-        dh1_next, dc1 = np.zeros((n, h)), np.zeros((n, h))
-        for t in reversed(range(X.shape[1])):
-            dx2, dh2, dc2, dW2, db2 = self._cell_backward(dh2, dc2, caches2[t], p["W2"], h)
-            g["W2"] += dW2
-            g["b2"] += db2
-            _, dh1_next, dc1, dW1, db1 = self._cell_backward(dx2 + dh1_next, dc1, caches1[t],
-                                                             p["W1"], h)
-            g["W1"] += dW1
-            g["b1"] += db1
+        dH2 = np.zeros(cache2[1].shape)
+        dH2[:, -1] = dh2
+        dH1, g["W2"], g["b2"] = self._layer_backward(dH2, cache2, p["W2"])
+        _, g["W1"], g["b1"] = self._layer_backward(dH1, cache1, p["W1"])
         return float(np.mean((pred - y) ** 2)), g
 
     def predict(self, X):

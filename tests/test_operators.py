@@ -190,3 +190,30 @@ def test_empty_inputs_give_empty_results(spark):
     assert P.top_states(empty).count() == 0
     r = P.summary(empty, None, "x").first()
     assert (r["total_confirmed"], r["cfr"], r["states_affected"], r["anomalies"]) == (0, 0.0, 0, 0)
+
+
+def test_per_group_puts_every_group_in_its_own_partition(spark):
+    from pyspark.sql import functions as F
+
+    from episcope.operators import groups as G
+    rows = [(f"g{i % 7}", i) for i in range(700)] + [(None, 1)]
+    df = spark.createDataFrame(rows, "key string, v int")
+    spread = G.per_group(df.filter(F.col("key").isNotNull()), ["key"])
+    assert spread.rdd.getNumPartitions() == 7
+    placed = (spread.select("key", F.spark_partition_id().alias("p")).distinct()
+              .groupBy("key").count().collect())
+    assert len(placed) == 7 and all(r["count"] == 1 for r in placed)
+    parts = spread.select(F.spark_partition_id().alias("p")).distinct().count()
+    assert parts == 7
+    assert spread.count() == 700
+
+
+def test_per_group_folds_groups_when_partitions_are_capped(spark):
+    from pyspark.sql import functions as F
+
+    from episcope.operators import groups as G
+    df = spark.createDataFrame([(f"g{i}", i) for i in range(10)], "key string, v int")
+    spread = G.per_group(df, ["key"], max_parts=3)
+    assert spread.rdd.getNumPartitions() == 3
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sorted(sizes) == [3, 3, 4]
