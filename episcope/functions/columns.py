@@ -74,9 +74,13 @@ def strict_iso_date(text: Column | str) -> Column:
     return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
+# The white space characters of a regular expression's \s class.
+WHITESPACE = " \t\n\x0b\f\r"
+
+
 def strip(c: Column | str) -> Column:
     """Remove outer white space of any kind (``trim`` only removes spaces)."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    return F.btrim(col_of(c), F.lit(WHITESPACE))
 
 
 def lenient_int(text: Column | str) -> Column:

@@ -9,6 +9,8 @@ month of the time span.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,12 +70,14 @@ def age_ordinal(c) -> F.Column:
     return expr
 
 
-def case_features(normalized: DataFrame) -> DataFrame:
+def case_features(normalized: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The patient feature vector of each normalised line-list row.
 
     Symptom flags follow table order; ``n_hemorrhagic`` counts the symptom
     columns whose name mentions bleeding or blood; an absent exposure column
     gives 0; the zone is its first 12 characters, ``'missing'`` when null.
+    ``keep`` names normalised columns carried along (such as the order key
+    and a label), so training rows need no join back to the line list.
     """
     present = set(normalized.columns)
     symptoms = [c for c in normalized.columns if c in SYMPTOM_COLUMNS]
@@ -86,7 +90,7 @@ def case_features(normalized: DataFrame) -> DataFrame:
     zone = F.col("geopolitical_zone") if "geopolitical_zone" in present else F.lit(None)
     s, c = cyclical("mo", 12.0)
     return normalized.select(
-        "serial",
+        "serial", *keep,
         F.array(*flags).cast("array<int>").alias("symptom_flags"),
         total.cast("int").alias("n_symptoms"), hemorrhagic.cast("int").alias("n_hemorrhagic"),
         F.array(*exposures).cast("array<int>").alias("exposure_flags"),

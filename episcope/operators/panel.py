@@ -122,10 +122,11 @@ def summary(panel: DataFrame, alerts: DataFrame | None, disease=None, state=None
         flagged = (scope(alerts, disease, state)
                    .filter(F.col("is_anomaly") & (F.col("year") == year))
                    .agg(F.count("*").cast("long").alias("anomalies")))
-    return totals.crossJoin(flagged).select(
+    # ``flagged`` is a one-row aggregate, attached as a scalar subquery.
+    return totals.select(
         F.col("total_confirmed").cast("long"),
         cfr("_deaths", "total_confirmed").alias("cfr"),
-        F.col("states_affected").cast("long"), F.col("anomalies").cast("long"))
+        F.col("states_affected").cast("long"), flagged.scalar().cast("long").alias("anomalies"))
 
 
 def dimension_values(panel: DataFrame,
@@ -180,8 +181,7 @@ def quality_report(counts: DataFrame) -> DataFrame:
     totals = counts.agg(F.count("*").alias("_rows"),
                         *[expr.alias(n) for n, (_, expr) in zip(names, checks)])
     distinct = counts.distinct().agg(F.count("*").alias("_distinct"))
-    wide = totals.crossJoin(distinct).withColumn(
-        "c_rep", F.col("_rows") - F.col("_distinct"))
+    wide = totals.withColumn("c_rep", F.col("_rows") - distinct.scalar())
     labels = [label for label, _ in checks] + ["repeated_rows"]
     stacked = F.explode(F.array(*[
         F.struct(F.lit(label).alias("check"), F.col(n).cast("long").alias("violations"))

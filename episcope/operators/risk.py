@@ -51,8 +51,10 @@ def latest_per_series(frame: DataFrame, normalized: DataFrame) -> DataFrame:
         F.max_by(F.struct("yr", "mo", "confirmed", "trend", "hotspot"), "ord").alias("_r"))
     last = normalized.agg(F.max(F.struct("yr", "mo")).alias("_m")).select(
         F.make_date("_m.yr", "_m.mo", F.lit(1)).alias("last_report"))
-    return latest.crossJoin(last).select(
-        "state", "_r.yr", "_r.mo", "_r.confirmed", "_r.trend", "_r.hotspot", "last_report")
+    # ``last`` is a one-row aggregate, attached as a scalar subquery.
+    return latest.select(
+        "state", "_r.yr", "_r.mo", "_r.confirmed", "_r.trend", "_r.hotspot",
+        last.scalar().alias("last_report"))
 
 
 def rank_risk(latest: DataFrame, disease: str = "lassa_fever",

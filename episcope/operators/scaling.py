@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -36,8 +36,7 @@ def class_weights(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFram
     """Balanced weights ``n / (2 * n_class)`` per class present."""
     counts = df.groupBy(*by, F.col(label).cast("int").alias("class")).agg(
         F.count("*").alias("n_class"))
-    totals = counts.groupBy(*by).agg(F.sum("n_class").alias("_n")) if by else \
-        counts.agg(F.sum("n_class").alias("_n"))
-    joined = counts.join(totals, list(by)) if by else counts.crossJoin(totals)
+    # The window runs over the class-count table: one row per group and class.
+    joined = counts.withColumn("_n", F.sum("n_class").over(Window.partitionBy(*by)))
     return joined.select(*by, "class", F.col("n_class").cast("long"),
                          (F.col("_n") / (2.0 * F.col("n_class"))).alias("weight"))

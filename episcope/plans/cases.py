@@ -66,14 +66,17 @@ def _zones(features: DataFrame) -> list[str]:
     return sorted(r["zone"] for r in features.select("zone").distinct().collect())
 
 
-def case_training_rows(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    """(serial, ord, x, label) rows of the diagnosis ('positive') or outcome ('deceased') model."""
+def case_label_rows(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Normalised rows that carry the diagnosis ('positive') or outcome ('deceased') label."""
     norm = normalized_line_list(spark, data_dir)
     if target == "positive":
-        norm = norm.filter(F.col("case_classification_recode").isNotNull())
-    else:
-        norm = norm.filter(F.col("outcome_known") == 1)
-    feats = L.case_features(norm)
+        return norm.filter(F.col("case_classification_recode").isNotNull())
+    return norm.filter(F.col("outcome_known") == 1)
+
+
+def case_training_rows(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """(serial, x, ord, label) rows of the diagnosis ('positive') or outcome ('deceased') model."""
+    feats = L.case_features(case_label_rows(spark, data_dir, target), keep=("ord", target))
     zones = _zones(feats)
     x = F.concat(
         F.col("symptom_flags").cast("array<double>"),
@@ -83,8 +86,7 @@ def case_training_rows(spark: SparkSession, data_dir: str, target: str) -> DataF
         F.array(*[F.when(F.col("zone") == z, 1.0).otherwise(0.0) for z in zones] or
                 [F.lit(0.0)]).cast("array<double>"),
         F.array("month_sin", "month_cos"))
-    return (feats.select("serial", x.alias("x"))
-            .join(norm.select("serial", "ord", F.col(target).alias("label")), "serial"))
+    return feats.select("serial", x.alias("x"), "ord", F.col(target).alias("label"))
 
 
 def outbreak_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +107,11 @@ def _online_result(spark: SparkSession, data_dir: str, rows: DataFrame, order, n
           json.dumps(summary["state"]), summary["dim"])],
         "model string, mean string, std string, state string, dim int")
     publish_table(model, f"{work}/model")
-    result = auc.crossJoin(f1).select(
+    # Both metrics are one-row aggregates; F1 is attached as a scalar subquery.
+    result = auc.select(
         F.lit(name).alias("model"), F.lit(summary["n_warm"]).cast("long").alias("n_warm"),
-        F.lit(summary["n_scored"]).cast("long").alias("n_scored"), "auc", "f1")
+        F.lit(summary["n_scored"]).cast("long").alias("n_scored"), "auc",
+        f1.scalar().alias("f1"))
     return publish_table(result, run_path(spark, f"model_metrics/{name}", data_dir))
 
 
@@ -153,9 +157,10 @@ def outbreak_batch_svm(spark: SparkSession, data_dir: str, c: float = 0.1) -> Da
     auc = M.roc_auc(scored, by=None, score="margin", label="outbreak")
     f1 = M.classification_metrics(scored.withColumn("_f", F.col("margin") > 0), by=None,
                                   flag="_f", label="outbreak").select("f1")
-    result = auc.crossJoin(f1).select(
+    # Both metrics are one-row aggregates; F1 is attached as a scalar subquery.
+    result = auc.select(
         F.lit("outbreak_batch").alias("model"), F.lit(cut).cast("long").alias("n_train"),
-        F.lit(n - cut).cast("long").alias("n_test"), "auc", "f1",
+        F.lit(n - cut).cast("long").alias("n_test"), "auc", f1.scalar().alias("f1"),
         F.lit(len(L.FRAME_FEATURES)).cast("int").alias("n_features"))
     return publish_table(result, run_path(spark, "model_metrics/outbreak_batch", data_dir))
 
@@ -173,7 +178,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced class weights of the three online models' training sets."""
     parts = []
     for name in ("positive", "deceased"):
-        rows = case_training_rows(spark, data_dir, name).select("label")
+        rows = case_label_rows(spark, data_dir, name).select(F.col(name).alias("label"))
         parts.append(S.class_weights(rows, "label").withColumn("model", F.lit(name)))
     parts.append(S.class_weights(outbreak_training_rows(spark, data_dir).select("label"),
                                  "label").withColumn("model", F.lit("outbreak")))

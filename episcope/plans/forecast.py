@@ -77,13 +77,13 @@ def forecast_view(spark: SparkSession, data_dir: str, disease: str = DEFAULT_DIS
     rows = published_forecasts(spark, data_dir).filter(F.col("disease") == disease)
     n = rows.count()
     keep = max(1, min(int(weeks), n))
-    first = rows.orderBy("horizon").limit(1).select(
-        F.col("mae").alias("_mae"), F.col("rmse").alias("_rmse"), F.col("mape").alias("_mape"))
+    first = rows.orderBy("horizon").limit(1)
     top = rows.orderBy("horizon").limit(keep)
-    return top.crossJoin(first).select(
+    # The first row's metrics are one-row scalar subqueries.
+    return top.select(
         "horizon", "week", "predicted", "lower_ci", "upper_ci",
         F.greatest(F.col("upper_ci") - F.col("lower_ci"), F.lit(0.0)).alias("band"),
-        F.col("_mae").alias("mae"), F.col("_rmse").alias("rmse"), F.col("_mape").alias("mape"))
+        *[first.select(m).scalar().alias(m) for m in ("mae", "rmse", "mape")])
 
 
 def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

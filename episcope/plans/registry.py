@@ -79,12 +79,15 @@ def overview_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = read_table(spark, data_dir, "case_records").agg(
         F.count("*").alias("records"), F.coalesce(F.sum(F.size("files")), F.lit(0))
         .cast("long").alias("files"))
-    one = ll.crossJoin(history).crossJoin(regs).crossJoin(alerts).crossJoin(recs)
-    return one.select(
+    # Each count is a one-row aggregate, attached as a scalar subquery.
+    registrations = regs.scalar()
+    return ll.select(
         F.col("cases").cast("long"), "positives", F.col("states").cast("long"),
         F.col("first_year").cast("int"), F.col("last_year").cast("int"),
-        (F.col("_h") + F.col("registrations")).cast("long").alias("events"),
-        F.col("registrations").cast("long"), "alerts", F.col("records").cast("long"), "files")
+        (history.scalar() + registrations).cast("long").alias("events"),
+        registrations.cast("long").alias("registrations"), alerts.scalar().alias("alerts"),
+        recs.select("records").scalar().cast("long").alias("records"),
+        recs.select("files").scalar().alias("files"))
 
 
 def case_events_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,6 +104,17 @@ def test_batch_svm_separates(spark):
     assert coef[0] > 0
 
 
+def test_batch_svm_with_one_training_class_is_constant(spark):
+    train = spark.createDataFrame([(1.0, 2.0, 0), (2.0, 1.0, 0), (None, 3.0, 0)],
+                                  "a double, b double, y int")
+    test = spark.createDataFrame([(5.0, 5.0, 1), (0.0, 0.0, 0)], "a double, b double, y int")
+    scored, coef, intercept, *_ = V.batch_svm(train, test, ["a", "b"], "y")
+    assert coef == [0.0, 0.0] and intercept == -1.0
+    assert [r["margin"] for r in scored.collect()] == [-1.0, -1.0]
+    from episcope.operators.metrics import roc_auc
+    assert roc_auc(scored, by=None, score="margin", label="y").first()["auc"] == 0.5
+
+
 def test_lstm_gradients_match_finite_differences():
     m = LstmRegressor(3, hidden=4, dense=3, dropout=0.0, seed=1)
     rng = np.random.default_rng(0)
