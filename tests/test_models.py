@@ -148,3 +148,20 @@ def test_lstm_round_trips_through_json():
     X = np.random.default_rng(2).normal(size=(4, 5, 2))
     again = LstmRegressor.from_json(m.to_json())
     assert np.allclose(m.predict(X), again.predict(X))
+
+
+def test_forecast_backtest_pairs_every_test_week_with_its_actual(spark, data_root):
+    from episcope.operators import features as Fe
+    from episcope.plans import forecast
+    from episcope.plans.weekly import forecast_feature_build
+
+    data_dir = f"{data_root}/sf0.001"
+    forecast.forecast_run(spark, data_dir, epochs=2, patience=1)
+    got = forecast.forecast_backtest(spark, data_dir)
+    want = (Fe.make_sequences(forecast_feature_build(spark, data_dir))
+            .filter(F.col("split") == "test").select("disease", "date", "target"))
+    both = got.join(want, ["disease", "date"], "full_outer")
+    assert both.count() == want.count() > 0
+    assert both.filter(F.col("actual").isNull() | F.col("target").isNull()).count() == 0
+    assert both.filter(F.col("actual") != F.col("target")).count() == 0
+    assert got.filter((F.col("predicted") < 0) | F.col("mae").isNull()).count() == 0
