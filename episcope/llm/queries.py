@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from episcope.llm.credentials import credentials, listed
 from episcope.llm.line_dedup import line_dedup
 from episcope.llm.packing import pack
+from episcope.llm.quality_model import quality_scores
 from episcope.llm.quality_rules import quality_rules
 from episcope.llm.text import read_table
 from episcope.llm.token_counts import token_counts
+from episcope.llm.toxicity import toxicity_scores
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +44,13 @@ def document_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the multi-line passages that an earlier one holds."""
     return line_dedup(read_table(spark, data_dir, "documents")).select("doc_id", "text", "n_lines", "removed_lines")
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned quality score of every document."""
+    return quality_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def document_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned toxicity score of every document."""
+    return toxicity_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))

@@ -61,3 +61,19 @@ def map_texts(docs: DataFrame, add: Callable[[list[str]], list[pa.Array]], schem
             yield pa.RecordBatch.from_arrays([batch[c] for c in kept] + added, kept + names)
 
     return docs.mapInArrow(run, fields)
+
+
+def labelled(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, folds: int = 4) -> DataFrame:
+    """Up to `max_rows` labelled documents to fit a classifier on: doc_id, text and label (0 or 1).
+
+    Held-out documents and null labels are left out. The sample is the rows with the least hash of their id, so it
+    is the same in every run; its bound is also what makes the small side of the join fit for a broadcast.
+    """
+    chosen = (
+        labels.filter(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"), folds))
+        .groupBy("doc_id")
+        .agg(F.max(label).cast("int").alias("label"))
+        .orderBy(F.xxhash64("doc_id"))
+        .limit(max_rows)
+    )
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
