@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episcope.llm.credentials import credentials, listed
+from episcope.llm.decontamination import benchmark_leaks
+from episcope.llm.language_model import language_model_scores
 from episcope.llm.line_dedup import line_dedup
 from episcope.llm.packing import pack
 from episcope.llm.quality_model import quality_scores
@@ -54,3 +56,15 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learned toxicity score of every document."""
     return toxicity_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def document_language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of the corpus."""
+    return language_model_scores(read_table(spark, data_dir, "documents"))
+
+
+def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold benchmark items: one row for each document and item."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = benchmark_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: ASCII white space: everything else belongs to a word.
 SPACE = r"[\x20\x09-\x0D]+"
@@ -49,10 +50,11 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 8 << 20)
             yield batch.slice(start)
 
 
-def map_texts(docs: DataFrame, add: Callable[[list[str]], list[pa.Array]], schema: str, column: str = "text") -> DataFrame:
-    """Replaces `column` by the columns of `schema`, which `add` computes for a list of texts (null: empty)."""
-    kept = [c for c in docs.columns if c != column]
-    names = [part.split()[0] for part in schema.split(",")]
+def map_texts(docs: DataFrame, add: Callable[[list[str]], list[pa.Array]], schema: str, keep_text: bool = False) -> DataFrame:
+    """Adds the columns of `schema`, which `add` computes for a list of texts (null: empty), and drops `text` unless kept."""
+    column = "text"
+    kept = [c for c in docs.columns if keep_text or c != column]
+    names = StructType.fromDDL(schema).names
     fields = ", ".join([f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept] + [schema])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
