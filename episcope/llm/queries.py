@@ -9,6 +9,7 @@ from episcope.llm.credentials import credentials, listed
 from episcope.llm.decontamination import benchmark_leaks
 from episcope.llm.language_model import language_model_scores
 from episcope.llm.line_dedup import line_dedup
+from episcope.llm.near_duplicates import near_duplicates
 from episcope.llm.packing import pack
 from episcope.llm.quality_model import quality_scores
 from episcope.llm.quality_rules import quality_rules
@@ -68,3 +69,8 @@ def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFr
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = benchmark_leaks(docs, read_table(spark, data_dir, "benchmark"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
