@@ -119,9 +119,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6
     kind = pa.list_(pa.struct([("item_id", arrow), ("coverage", pa.float64()), ("tiles", pa.int32())]))
     blocks = -(-items.count() // block)
     result = docs.withColumn("leaks", F.array().cast(leak))
+    new = "found"
+    while new in docs.columns:
+        new += "_"
     for number in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
         index = Items(part.collect(), seed)  # about `block` items
         search = lambda texts, index=index: [pa.array([index.find(t, coverage) for t in texts], kind)]
-        result = map_texts(result, search, f"_found {leak}", keep_text=True).withColumn("leaks", F.concat("leaks", "_found")).drop("_found")
+        result = map_texts(result, search, f"{new} {leak}", keep_text=True).withColumn("leaks", F.concat("leaks", new)).drop(new)
     return result

@@ -65,32 +65,27 @@ def line_dedup(docs: DataFrame, cut_every: int = 4, min_words: int = 12, passage
     one is left with an empty text. Rows that agree in doc_id and text are one document and keep the same lines. A
     null text stays null, with no lines.
     """
-    keyed = docs.withColumn("_key", F.unhex(F.md5(F.concat_ws(":", F.col("doc_id").cast("string"), "text"))))
+    key = F.unhex(F.md5(F.concat_ws(":", F.col("doc_id").cast("string"), "text")))
+    keyed = docs.select("doc_id", "text", key.alias("key"), F.struct(*docs.columns).alias("row"))
     lines = F.split("text", "\n", -1)
     found = keyed.filter("text is not null").select(
-        "doc_id", "_key", lines.alias("lines"), F.explode(runs(lines, cut_every, min_words, passage_words)).alias("run")
+        "doc_id", "key", lines.alias("lines"), F.explode(runs(lines, cut_every, min_words, passage_words)).alias("run")
     )
-    place = F.struct("doc_id", "_key", "run.first").alias("place")
+    place = F.struct("doc_id", "key", "run.first").alias("place")
     twice = found.select(F.col("run.hash").alias("hash")).groupBy("hash").count().filter("count > 1").select("hash")
     copies = found.select(
-        F.col("run.hash").alias("hash"), "run.first", "run.last", "_key", place,
+        F.col("run.hash").alias("hash"), "run.first", "run.last", "key", place,
         F.array_join(F.slice("lines", F.col("run.first") + 1, F.col("run.last") - F.col("run.first") + 1), "\n").alias("bytes"),
     ).join(twice, "hash", "left_semi")
     originals = copies.groupBy("hash", "bytes").agg(F.min("place").alias("original"), F.count("*").alias("n")).filter("n > 1")
     repeated = copies.join(originals, ["hash", "bytes"]).filter(~F.col("place").eqNullSafe(F.col("original")))
-    removed = repeated.groupBy("_key").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("_removed"))
-    count = F.coalesce(F.size(lines), F.lit(0))
-    stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed")
-    kept = let(F.col("_lines"), lambda all_lines: F.array_join(F.transform(stay, lambda i: F.get(all_lines, i)), "\n"))
-    return (
-        keyed.join(removed, "_key", "left")
-        .withColumn("_lines", lines)
-        .withColumns(
-            {
-                "text": F.when(F.col("_removed").isNull(), F.col("text")).otherwise(kept),
-                "n_lines": F.when(F.col("text").isNull(), 0).otherwise(count).cast("long"),
-                "removed_lines": F.coalesce(F.size("_removed"), F.lit(0)).cast("long"),
-            }
-        )
-        .drop("_key", "_lines", "_removed")
-    )
+    removed = repeated.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("removed"))
+    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+    kept = let(lines, lambda all_lines: F.array_join(F.transform(stay, lambda i: F.get(all_lines, i)), "\n"))
+    changed = {
+        "text": F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept),
+        "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long"),
+        "removed_lines": F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).cast("long"),
+    }
+    others = [F.col("row")[c].alias(c) for c in docs.columns if c not in changed]
+    return keyed.join(removed, "key", "left").select(*others, *[value.alias(name) for name, value in changed.items()])

@@ -106,7 +106,6 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The documents with one row of each class: that of the least doc_id; columns stay as they are."""
-    classes = duplicate_classes(docs, similarity).select(F.col("fingerprint").alias("_fingerprint"), F.col("root").alias("_root"), F.col("class_id").alias("_class"))
-    own = docs.withColumn("_fingerprint", fingerprint(F.col("text")))
-    kept = own.join(classes, "_fingerprint").filter(F.col("doc_id").eqNullSafe(F.col("_class")))
-    return kept.dropDuplicates(["_root"]).drop("_fingerprint", "_root", "_class")
+    own = docs.select("doc_id", fingerprint(F.col("text")).alias("fingerprint"), F.struct(*docs.columns).alias("row"))
+    kept = own.join(duplicate_classes(docs, similarity), "fingerprint").filter(F.col("doc_id").eqNullSafe(F.col("class_id")))
+    return kept.dropDuplicates(["root"]).select("row.*")

@@ -106,34 +106,33 @@ def quality_rules(
     words = words_of(F.col("text"))
     lines = F.filter(F.transform(F.split(text, "\n"), lambda s: F.struct(s.alias("raw"), F.btrim(s, F.lit(SPACES)).alias("line"))), lambda s: s["line"] != "")
     judged_lines = F.transform(lines, lambda s: F.struct(s["raw"].alias("raw"), judged(s["line"]).alias("of")))
-    total = F.aggregate("_lines", F.lit(0), lambda n, s: n + s["of"]["words"])
-    lost = F.aggregate("_lines", F.lit(0), lambda n, s: n + F.when(s["of"]["stays"], 0).otherwise(s["of"]["words"]))
+    total = F.aggregate("lines", F.lit(0), lambda n, s: n + s["of"]["words"])
+    lost = F.aggregate("lines", F.lit(0), lambda n, s: n + F.when(s["of"]["stays"], 0).otherwise(s["of"]["words"]))
 
     def counted(words: Column) -> Column:
         characters = F.length(F.array_join(words, "")).cast("long")
         return F.struct(F.size(words).cast("long").alias("n"), characters.alias("characters"), repeated_words(words).alias("repeated"))
 
-    measured = docs.withColumns(
-        {
-            "_counts": let(words, counted),
-            "_lines": judged_lines,
-            "n_symbols": occurrences(text, SYMBOLS).cast("long"),
-            "n_dup_lines": let(F.transform(lines, lambda s: s["raw"]), lambda s: F.size(s) - F.size(F.array_distinct(s))).cast("long"),
-        }
-    )
-    failed = (F.col("_counts.n") < min_words) | (100 * F.col("_counts.repeated") > max_repeated_percent * F.col("_counts.n"))
-    stays = F.transform(F.filter("_lines", lambda s: s["of"]["stays"]), lambda s: s["raw"])
-    return (
-        measured.withColumns(
-            {
-                "n_words": F.col("_counts.n"),
-                "word_chars": F.col("_counts.characters"),
-                "n_repeat_words": F.col("_counts.repeated"),
-                "base_failed": failed,
-                "removed_share": F.coalesce(F.try_divide(lost, total), F.lit(0.0)),
-                "clean_text": F.array_join(stays, "\n"),
-            }
-        )
-        .withColumn("kept", ~F.col("base_failed") & (F.col("removed_share") <= max_removed))
-        .drop("_counts", "_lines")
+    measured = docs.select(
+        F.struct(*docs.columns).alias("row"),
+        let(words, counted).alias("counts"),
+        judged_lines.alias("lines"),
+        occurrences(text, SYMBOLS).cast("long").alias("n_symbols"),
+        let(F.transform(lines, lambda s: s["raw"]), lambda s: F.size(s) - F.size(F.array_distinct(s))).cast("long").alias("n_dup_lines"),
     )
+    n_words, repeated = F.col("counts.n"), F.col("counts.repeated")
+    failed = (n_words < min_words) | (100 * repeated > max_repeated_percent * n_words)
+    share = F.coalesce(F.try_divide(lost, total), F.lit(0.0))
+    added = {
+        "n_words": n_words,
+        "word_chars": F.col("counts.characters"),
+        "n_symbols": F.col("n_symbols"),
+        "n_dup_lines": F.col("n_dup_lines"),
+        "n_repeat_words": repeated,
+        "base_failed": failed,
+        "removed_share": share,
+        "clean_text": F.array_join(F.transform(F.filter("lines", lambda s: s["of"]["stays"]), lambda s: s["raw"]), "\n"),
+        "kept": ~failed & (share <= max_removed),
+    }
+    others = [F.col("row")[c].alias(c) for c in docs.columns if c not in added]
+    return measured.select(*others, *[value.alias(name) for name, value in added.items()])
