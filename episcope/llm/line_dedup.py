@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from episcope.llm.quality_rules import let
+from episcope.llm.storage import saved
 
 
 def runs(lines: Column, cut_every: int, min_words: int, passage_words: int) -> Column:
@@ -68,17 +69,23 @@ def line_dedup(docs: DataFrame, cut_every: int = 4, min_words: int = 12, passage
     key = F.unhex(F.md5(F.concat_ws(":", F.col("doc_id").cast("string"), "text")))
     keyed = docs.select("doc_id", "text", key.alias("key"), F.struct(*docs.columns).alias("row"))
     lines = F.split("text", "\n", -1)
-    found = keyed.filter("text is not null").select(
-        "doc_id", "key", lines.alias("lines"), F.explode(runs(lines, cut_every, min_words, passage_words)).alias("run")
+    found = saved(
+        keyed.filter("text is not null").select("key", F.explode(runs(lines, cut_every, min_words, passage_words)).alias("run")).select("key", "run.*"), "runs"
+    )
+    # Only runs whose hash occurs twice are looked up in the texts.
+    twice = found.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
+    suspects = found.join(twice, "hash").groupBy("key").agg(F.collect_set(F.struct("first", "last", "hash")).alias("runs"))
+    content = lambda all_lines, run: F.array_join(F.slice(all_lines, run["first"] + 1, run["last"] - run["first"] + 1), "\n")
+    read = let(lines, lambda all_lines: F.transform("runs", lambda run: F.struct(run.alias("run"), content(all_lines, run).alias("bytes"))))
+    copies = saved(
+        keyed.join(suspects, "key")
+        .select("doc_id", "key", F.explode(read).alias("copy"))
+        .select("key", "copy.run.*", "copy.bytes", F.md5("copy.bytes").alias("digest"), F.struct("doc_id", "key", "copy.run.first").alias("place")),
+        "copies",
     )
-    place = F.struct("doc_id", "key", "run.first").alias("place")
-    twice = found.select(F.col("run.hash").alias("hash")).groupBy("hash").count().filter("count > 1").select("hash")
-    copies = found.select(
-        F.col("run.hash").alias("hash"), "run.first", "run.last", "key", place,
-        F.array_join(F.slice("lines", F.col("run.first") + 1, F.col("run.last") - F.col("run.first") + 1), "\n").alias("bytes"),
-    ).join(twice, "hash", "left_semi")
     originals = copies.groupBy("hash", "bytes").agg(F.min("place").alias("original"), F.count("*").alias("n")).filter("n > 1")
-    repeated = copies.join(originals, ["hash", "bytes"]).filter(~F.col("place").eqNullSafe(F.col("original")))
+    repeated = copies.drop("bytes").join(originals.select("hash", F.md5("bytes").alias("digest"), "original"), ["hash", "digest"])
+    repeated = repeated.filter(~F.col("place").eqNullSafe(F.col("original")))
     removed = repeated.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("removed"))
     stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
     kept = let(lines, lambda all_lines: F.array_join(F.transform(stay, lambda i: F.get(all_lines, i)), "\n"))
