@@ -69,8 +69,11 @@ def roc_auc(df: DataFrame, by=("disease",), score: str = "score", label: str = "
         x = x.withColumn("_all", F.lit(1))
     x = x.filter(F.col("_s").isNotNull() & F.col("_y").isNotNull())
     levels = [i / buckets for i in range(1, buckets)]
-    bounds = x.groupBy(*gk).agg(F.percentile_approx("_s", levels, 10000).alias("_b"))
-    xb = x.join(bounds, gk).withColumn(
+    limits = F.percentile_approx("_s", levels, 10000).alias("_b")
+    # One group: its limits are a scalar, since a join on a constant would be a cartesian product.
+    bounded = (x.join(x.groupBy(*keys).agg(limits), keys) if keys
+               else x.withColumn("_b", x.agg(limits).scalar()))
+    xb = bounded.withColumn(
         "_bucket", F.size(F.filter("_b", lambda b: b < F.col("_s"))))
     per_score = xb.groupBy(*gk, "_bucket", "_s").agg(
         F.sum("_y").alias("_pos"), F.sum(1 - F.col("_y")).alias("_neg"))

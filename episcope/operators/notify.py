@@ -16,25 +16,20 @@ LOG_COLUMNS = ["id", "ts", "disease", "location", "severity", "message", "recipi
                "status", "acknowledged"]
 
 
-def fan_out(signals: DataFrame, recipients: DataFrame, receipts: DataFrame | None = None,
-            max_recipients: int = 10_000) -> DataFrame:
+def fan_out(signals: DataFrame, recipients: DataFrame, receipts: DataFrame | None = None
+            ) -> DataFrame:
     """One notification per (signal, recipient) for HIGH and MEDIUM signals.
 
-    The roster is a small dimension: it is read once (its size checked) and
-    attached to each signal as a literal array, so no join multiplies
-    tables.  Without receipts every row goes to the dashboard as delivered;
+    Signals are few (one per disease and state), so they are attached to each
+    recipient as one array; the roster may have any size.  Without receipts every row goes to the dashboard as delivered;
     a receipt (subject, email, outcome) of 'sent' means e-mail delivered and
     'failed' means dashboard / failed.
     """
-    roster = (recipients.filter(F.col("email").isNotNull())
-              .select("email").distinct().limit(max_recipients + 1).collect())
-    if len(roster) > max_recipients:
-        raise ValueError(f"recipient roster larger than {max_recipients}")
-    emails = sorted(r["email"] for r in roster)
     kept = signals.filter(F.col("severity").isin("HIGH", "MEDIUM"))
-    rows = kept.select("disease", "location", "severity",
-                       F.explode(F.array(*[F.lit(e) for e in emails]) if emails else
-                                 F.array().cast("array<string>")).alias("recipient"))
+    listed = kept.agg(F.collect_list(F.struct("disease", "location", "severity"))).scalar()
+    roster = recipients.filter(F.col("email").isNotNull()).select("email").distinct()
+    rows = roster.select(F.col("email").alias("recipient"), F.explode(listed).alias("_signal"))
+    rows = rows.select("_signal.*", "recipient")
     rows = rows.withColumn("subject", F.format_string(
         "[%s] %s outbreak signal — %s", "severity", "disease", "location"))
     if receipts is not None:
@@ -95,5 +90,6 @@ def newest(notifications: DataFrame, limit: int) -> DataFrame:
 
 def alerts_per_day(notifications: DataFrame, last: int = 1000) -> DataFrame:
     """Rows per UTC day among the newest ``last`` distinct notifications."""
-    return (newest(notifications, last).groupBy(F.to_date("ts").alias("day"))
+    utc = F.to_utc_timestamp("ts", F.current_timezone())
+    return (newest(notifications, last).groupBy(F.to_date(utc).alias("day"))
             .agg(F.count("*").alias("alerts")))

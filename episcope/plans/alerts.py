@@ -116,18 +116,19 @@ def anomaly_alert_job(spark: SparkSession, data_dir: str, trees: int = 300,
     """Publish alerts for every state-week, the forests, thresholds and F1 per disease."""
     alerts = alerts_frame(spark, data_dir, trees, seed)
     published = publish_table(alerts.select(*ALERT_COLUMNS, "is_outbreak"),
-                              run_path(spark, "alerts", data_dir))
+                              run_path(spark, f"alerts/trees={trees}-seed={seed}", data_dir))
     report = M.classification_metrics(published, flag="is_anomaly", label="is_outbreak")
     publish_table(report, run_path(spark, "alert_metrics", data_dir))
     return published.select(*ALERT_COLUMNS)
 
 
-def published_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert rows as last published by the alert job for ``data_dir`` (built when absent)."""
-    path = run_path(spark, "alerts", data_dir)
+def published_alerts(spark: SparkSession, data_dir: str, trees: int = 300,
+                     seed: int = 42) -> DataFrame:
+    """Alert rows that the alert job published for the tables as they are now, else built."""
+    path = run_path(spark, f"alerts/trees={trees}-seed={seed}", data_dir)
 
     def build() -> DataFrame:
-        anomaly_alert_job(spark, data_dir)
+        anomaly_alert_job(spark, data_dir, trees, seed)
         return spark.read.parquet(path)
     return published_or_build(spark, path, build)
 

@@ -10,7 +10,7 @@ from episcope.operators import notify as N
 from episcope.operators import registry as G
 from episcope.operators import risk as R
 from episcope.plans.cases import DEFAULT_DISEASE, normalized_line_list, state_risk_ranking
-from episcope.session import run_path
+from episcope.session import log_path, run_path
 from episcope.sources import publish_once, publish_table, read_table
 
 
@@ -31,7 +31,7 @@ def case_registration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register submitted cases with their events and nested documents."""
     records = read_table(spark, data_dir, "case_records")
     stored = publish_registrations(registered_cases(spark, data_dir), records,
-                                   run_path(spark, "registry", data_dir))
+                                   log_path(spark, "registry", data_dir))
     return stored.select(*G.CASE_COLUMNS)
 
 
@@ -131,5 +131,5 @@ def notification_fanout(spark: SparkSession, data_dir: str, disease: str = DEFAU
                             F.col("level").alias("severity"))
     outbox = N.fan_out(signals, read_table(spark, data_dir, "recipients"), receipts)
     stored = publish_table(outbox, run_path(spark, "outbox", data_dir))
-    publish_once(N.outbox_to_log(stored), run_path(spark, "notification_log", data_dir), ["id"])
+    publish_once(N.outbox_to_log(stored), log_path(spark, "notification_log", data_dir), ["id"])
     return stored

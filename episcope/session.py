@@ -87,6 +87,28 @@ def source_tag(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
-def run_path(spark: SparkSession, name: str, data_dir: str) -> str:
-    """Workspace location of table ``name`` published from the tables in ``data_dir``."""
+def source_state(spark: SparkSession, data_dir: str) -> str:
+    """Short tag of what a data folder holds now: names, sizes and times of its tables."""
+    import hashlib
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tables = []
+    for status in fs.listStatus(folder):
+        size = fs.getContentSummary(status.getPath())
+        tables.append(f"{status.getPath().getName()}:{size.getLength()}:{size.getFileCount()}:"
+                      f"{status.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(tables)).encode()).hexdigest()[:12]
+
+
+def log_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Workspace location of an append-only table, which goes on when the input changes."""
     return f"{table_path(spark, name)}/src={source_tag(data_dir)}"
+
+
+def run_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Workspace location of table ``name`` computed from the tables in ``data_dir``.
+
+    The location depends on the state of these tables, so a result is found
+    again only while its input is unchanged.
+    """
+    return f"{log_path(spark, name, data_dir)}/state={source_state(spark, data_dir)}"

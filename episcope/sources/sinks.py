@@ -22,10 +22,10 @@ def publish_table(df: DataFrame, path: str, mode: str = "overwrite",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    spark = df.sparkSession
-    reader = spark.read.format(fmt)
+    # The stored schema keeps partition values as text and lets empty tables be read.
+    reader = df.sparkSession.read.format(fmt).schema(df.schema)
     if fmt == "csv":
-        return reader.option("header", "true").schema(df.schema).load(path)
+        reader = reader.option("header", "true")
     return reader.load(path).select(*df.columns)
 
 

@@ -26,7 +26,7 @@ from episcope.sources import read_table
 from episcope.sources.sinks import path_exists
 from episcope.sources.tables import stream_table, table_location
 
-ISO_TS = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+ISO_TS = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?$"
 EVENT_FIELDS = ["case_id", "ts", "state", "lga", "disease", "risk_level", "symptoms",
                 "report_date"]
 
