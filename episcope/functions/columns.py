@@ -84,9 +84,13 @@ def strip(c: Column | str) -> Column:
 
 
 def lenient_int(text: Column | str) -> Column:
-    """Integer from text such as ``' 2019'`` or ``'2020.0'``; null if not a number."""
+    """Integer from text such as ``' 2019'`` or ``'2020.0'``; null if not a finite number.
+
+    Numbers beyond the range of an integer become its nearest bound.
+    """
     v = strip(text).try_cast("double")
-    return F.when(~F.isnan(v) & (F.abs(v) < 1e9), F.floor(v)).cast("int")
+    bounded = F.greatest(F.least(v, F.lit(2**31 - 1)), F.lit(-(2**31)))
+    return F.when(~F.isnan(v) & (F.abs(v) < float("inf")), F.floor(bounded)).cast("int")
 
 
 def yes_flag(c: Column | str) -> Column:

@@ -37,14 +37,15 @@ def normalize_line_list(line_list: DataFrame, states: DataFrame) -> DataFrame:
     """Lenient year and month, ordering key, labels and canonical state.
 
     Rows with the same serial are copies, so de-duplication keys on serial.
-    A row without a numeric year is dropped; a bad month becomes 6 and is
-    clipped to 1-12.  Keeps the raw columns for the feature builder.
+    A row without a calendar year (a number from 1 to 9999) is dropped; a
+    missing month becomes 6, others are clipped to 1-12.  Keeps the raw
+    columns for the feature builder.
     """
     rows = line_list.dropDuplicates(["serial"])
     yr = lenient_int("date_report_years")
     mo = F.least(F.greatest(F.coalesce(lenient_int("date_report_months"), F.lit(6)),
                             F.lit(1)), F.lit(12))
-    rows = rows.withColumn("yr", yr).filter(F.col("yr").isNotNull()).withColumn("mo", mo)
+    rows = rows.withColumn("yr", yr).filter(F.col("yr").between(1, 9999)).withColumn("mo", mo)
     trimmed = strip("State_new")
     rows = rows.withColumn("_state_trim", trimmed)
     rows = rows.join(canonical_states(states), F.lower(F.col("_state_trim")) == F.col("_key"),

@@ -7,7 +7,7 @@ no-op.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from episcope.operators.registry import stable_id
@@ -21,9 +21,10 @@ def fan_out(signals: DataFrame, recipients: DataFrame, receipts: DataFrame | Non
     """One notification per (signal, recipient) for HIGH and MEDIUM signals.
 
     Signals are few (one per disease and state), so they are attached to each
-    recipient as one array; the roster may have any size.  Without receipts every row goes to the dashboard as delivered;
-    a receipt (subject, email, outcome) of 'sent' means e-mail delivered and
-    'failed' means dashboard / failed.
+    recipient as one array; the roster may have any size.  Without receipts
+    every row goes to the dashboard as delivered; a receipt (subject, email,
+    outcome) of 'sent' means e-mail delivered and 'failed' means dashboard /
+    failed.
     """
     kept = signals.filter(F.col("severity").isin("HIGH", "MEDIUM"))
     listed = kept.agg(F.collect_list(F.struct("disease", "location", "severity"))).scalar()
@@ -45,11 +46,15 @@ def fan_out(signals: DataFrame, recipients: DataFrame, receipts: DataFrame | Non
                        F.lit(0).alias("acknowledged"))
 
 
-def outbox_to_log(outbox: DataFrame, ts_col=None) -> DataFrame:
-    """Outbox rows in the log layout with ids hashed from subject and recipient."""
+def outbox_to_log(outbox: DataFrame, period: Column, ts_col=None) -> DataFrame:
+    """Outbox rows in the log layout with ids hashed from period, subject and recipient.
+
+    ``period`` is the report month of the signals: the same signal is logged
+    once a month, and again when the next month still gives it.
+    """
     ts = ts_col if ts_col is not None else F.current_timestamp()
     return outbox.select(
-        stable_id("N-", "subject", "recipient", digits=16).alias("id"), ts.alias("ts"),
+        stable_id("N-", period, "subject", "recipient", digits=16).alias("id"), ts.alias("ts"),
         "disease", "location", "severity", F.col("subject").alias("message"), "recipient",
         "method", "status", "acknowledged")
 

@@ -97,12 +97,13 @@ def lookup_case_records(records: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def outgoing_events(cases: DataFrame, triage: DataFrame) -> DataFrame:
-    """Outgoing case event per registered case; every field as text, symptoms as JSON."""
+    """Outgoing case event per registered case; every field as text (times in UTC), symptoms as JSON."""
+    created = F.to_utc_timestamp("created_at", F.current_timezone())
     quoted = F.transform("symptoms", lambda x: F.regexp_extract(F.to_json(F.array(x)),
                                                                 r"^\[(.*)\]$", 1))
     symptoms = F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]"))
     return cases.join(triage.select("case_id", "risk_level"), "case_id").select(
-        "case_id", F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("ts"),
+        "case_id", F.date_format(created, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("ts"),
         "state", "lga", "disease", "risk_level",
         F.date_format("report_date", "yyyy-MM-dd").alias("report_date"),
         symptoms.alias("symptoms"))

@@ -125,11 +125,13 @@ def recent_notifications(spark: SparkSession, data_dir: str, limit: int = 25) ->
 
 def notification_fanout(spark: SparkSession, data_dir: str, disease: str = DEFAULT_DISEASE,
                         receipts: DataFrame | None = None) -> DataFrame:
-    """Outbox of HIGH and MEDIUM state signals for every recipient; appended to the log once."""
+    """Outbox of HIGH and MEDIUM state signals for every recipient; logged once per report month."""
     ranked = state_risk_ranking(spark, data_dir, disease)
     signals = ranked.select("disease", F.col("state").alias("location"),
                             F.col("level").alias("severity"))
     outbox = N.fan_out(signals, read_table(spark, data_dir, "recipients"), receipts)
     stored = publish_table(outbox, run_path(spark, "outbox", data_dir))
-    publish_once(N.outbox_to_log(stored), log_path(spark, "notification_log", data_dir), ["id"])
+    month = normalized_line_list(spark, data_dir).agg(F.max("ord")).scalar()
+    publish_once(N.outbox_to_log(stored, month), log_path(spark, "notification_log", data_dir),
+                 ["id"])
     return stored

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from episcope.sources.schemas import SCHEMAS
+from episcope.sources.sinks import path_exists
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -17,6 +19,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_location(data_dir, name))
 
 
+def read_disease_csvs(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """Weekly counts from one CSV file (or folder of files) per disease, given as disease -> path.
+
+    Columns are found by their header, in any order; a column that a file lacks
+    is null.  Diseases whose file is missing are skipped.
+    """
+    schema = SCHEMAS["weekly_counts"]
+    rows = spark.createDataFrame([], schema)
+    for disease, path in files.items():
+        if not path_exists(spark, path):
+            continue
+        read = spark.read.option("header", True).csv(path)
+        columns = [(F.col(f.name) if f.name in read.columns else F.lit(None)).try_cast(f.dataType)
+                   .alias(f.name) for f in schema if f.name != "disease"]
+        rows = rows.unionByName(read.select(F.lit(disease).alias("disease"), *columns))
+    return rows
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Open a landed table as a file stream with its explicit schema."""

@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episcope.functions import strip
@@ -27,14 +27,21 @@ from episcope.sources.sinks import path_exists
 from episcope.sources.tables import stream_table, table_location
 
 ISO_TS = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?$"
+ZONE = r"(Z|T.*[+-]\d{2}:\d{2})$"
 EVENT_FIELDS = ["case_id", "ts", "state", "lga", "disease", "risk_level", "symptoms",
                 "report_date"]
 
 
 def decode_events(events: DataFrame) -> DataFrame:
-    """Parse event times; adds ``event_ts`` and ``valid`` (parsable time and a case id)."""
-    text = strip("ts")
-    parsed = F.when(text.rlike(ISO_TS), F.try_to_timestamp(F.regexp_replace(text, " ", "T")))
+    """Parse event times; adds ``event_ts`` and ``valid`` (parsable time and a case id).
+
+    A time without a zone is in UTC, whatever the session's zone.
+    """
+    text = F.regexp_replace(strip("ts"), " ", "T")
+    # A zone is only understood after seconds.
+    text = F.regexp_replace(text, r"(T\d{2}:\d{2})(?=Z|[+-]|$)", "$1:00")
+    zoned = F.when(text.rlike(ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+    parsed = F.when(text.rlike(ISO_TS), F.try_to_timestamp(zoned))
     return events.withColumn("event_ts", parsed).withColumn(
         "valid", F.col("event_ts").isNotNull() & F.col("case_id").isNotNull())
 
@@ -45,8 +52,9 @@ def valid_events(events: DataFrame) -> DataFrame:
 
 
 def with_month(events: DataFrame) -> DataFrame:
-    """Report month of each event (report date, or the event time when unparsable)."""
-    day = F.coalesce(F.try_to_date(strip("report_date"), "yyyy-MM-dd"), F.to_date("event_ts"))
+    """Report month of each event (report date, or the UTC event time when unparsable)."""
+    utc = F.to_utc_timestamp("event_ts", F.current_timezone())
+    day = F.coalesce(F.try_to_date(strip("report_date"), "yyyy-MM-dd"), F.to_date(utc))
     return events.withColumn("month", F.trunc(day, "month"))
 
 
@@ -129,8 +137,16 @@ def _registration_sink(spark: SparkSession, data_dir: str, base: str):
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         ids = batch.select("case_id").distinct()
+        if path_exists(spark, f"{base}/cases"):
+            # A case belongs to the batch that named it first, in a replay too.
+            known = spark.read.schema("case_id string, batch int").parquet(f"{base}/cases")
+            ids = ids.join(known.filter(F.col("batch") < batch_id), "case_id", "left_anti")
+        # Stored once, as each table below needs them.
+        ids.write.mode("overwrite").parquet(f"{base}/named/batch={batch_id}")
+        ids = spark.read.schema("case_id string").parquet(f"{base}/named/batch={batch_id}")
         regs = registrations.join(ids, "case_id", "left_semi")
-        recs = records.join(ids, "case_id", "left_semi")
+        # A record waits until an event finds its case registered.
+        recs = records.join(ids, "case_id", "left_semi").join(regs, "case_id", "left_semi")
         cases = G.register_cases(regs, recs).withColumn("batch_id", F.lit(batch_id).cast("long"))
         folder = f"batch={batch_id}"
         cases.write.mode("overwrite").parquet(f"{base}/cases/{folder}")
@@ -144,7 +160,11 @@ def _registration_sink(spark: SparkSession, data_dir: str, base: str):
 
 
 def stream_registration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the cases named by valid stream events, idempotently per micro-batch."""
+    """Register the cases named by valid stream events, idempotently per micro-batch.
+
+    Cases, events, records and outgoing events of a case are written by the
+    first batch that names it, so later events of the case add no rows.
+    """
     tag = _source_tag(spark, data_dir, "stream_registration")
     base = table_path(spark, tag)
     events = valid_events(stream_table(spark, data_dir, "case_events")).select("case_id")
@@ -154,7 +174,4 @@ def stream_registration(spark: SparkSession, data_dir: str) -> DataFrame:
         return G.register_cases(read_table(spark, data_dir, "case_registrations").limit(0),
                                 read_table(spark, data_dir, "case_records").limit(0)
                                 ).select(*G.CASE_COLUMNS)
-    cases = spark.read.parquet(f"{base}/cases")
-    w = Window.partitionBy("case_id").orderBy(F.desc("batch_id"))
-    latest = cases.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
-    return latest.select(*G.CASE_COLUMNS)
+    return spark.read.parquet(f"{base}/cases").select(*G.CASE_COLUMNS)

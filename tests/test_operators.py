@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from episcope.functions import cfr, lenient_int, yes_flag
 from episcope.operators import features as Fe
@@ -14,6 +15,7 @@ from episcope.operators import national as N
 from episcope.operators import notify as Nt
 from episcope.operators import risk as R
 from episcope.operators import scaling as S
+from episcope.sources import read_disease_csvs
 
 
 def test_cfr_rounds_exact_ratio_half_even(spark):
@@ -42,6 +44,35 @@ def test_lenient_year_and_month(spark):
     rows = df.select(lenient_int("y").alias("y"), lenient_int("m").alias("m")).collect()
     assert [r["y"] for r in rows] == [2019, 2020, None, None]
     assert [r["m"] for r in rows] == [None, 0, 15, 3]
+    odd = spark.createDataFrame([("3000000000",), ("-1e12",), ("inf",), ("NaN",)], "y string").select(lenient_int("y"))
+    assert [r[0] for r in odd.collect()] == [2**31 - 1, -(2**31), None, None]
+
+
+def test_a_mistyped_year_stops_no_job(spark, data_root):
+    line_list = spark.read.parquet(f"{data_root}/sf0.001/line_list.parquet").limit(20)
+    states = spark.read.parquet(f"{data_root}/sf0.001/states.parquet")
+    mistyped = line_list.withColumn("date_report_years", F.when(F.col("serial") % 2 == 0, "20190115").otherwise("999999999"))
+    mistyped = mistyped.withColumn("serial", -1 - F.col("serial"))
+    events = lambda rows: sorted(L.monthly_events(L.normalize_line_list(rows, states)).collect())
+    assert events(line_list.unionByName(mistyped)) == events(line_list) != []
+
+
+def test_a_signal_is_logged_once_a_month(spark):
+    outbox = spark.createDataFrame(
+        [("mpox", "A", "HIGH", "[HIGH] mpox", "a@example.org", "Dashboard", "Delivered", 0)],
+        "disease string, location string, severity string, subject string, recipient string, method string, status string, acknowledged int",
+    )
+    ids = [Nt.outbox_to_log(outbox, F.lit(month)).first()["id"] for month in (1, 1, 2)]
+    assert ids[0] == ids[1] != ids[2]
+
+
+def test_disease_csvs_are_read_by_header_and_missing_files_skipped(spark, tmp_path):
+    (tmp_path / "mpox.csv").write_text("state,date,week,confirmed\nA,2024-01-01,1,3\nB,2024-01-08,x,\n")
+    files = {"mpox": f"{tmp_path}/mpox.csv", "cholera": f"{tmp_path}/cholera.csv"}
+    rows = read_disease_csvs(spark, files)
+    found = rows.orderBy("date").select("disease", "date", "state", "week", "confirmed", "deaths").collect()
+    assert [tuple(r) for r in found] == [("mpox", "2024-01-01", "A", 1, 3, None), ("mpox", "2024-01-08", "B", None, None, None)]
+    assert read_disease_csvs(spark, {}).count() == 0
 
 
 def test_daily_to_weekly_clips_after_summing(spark):
@@ -193,8 +224,6 @@ def test_empty_inputs_give_empty_results(spark):
 
 
 def test_per_group_puts_every_group_in_its_own_partition(spark):
-    from pyspark.sql import functions as F
-
     from episcope.operators import groups as G
     rows = [(f"g{i % 7}", i) for i in range(700)] + [(None, 1)]
     df = spark.createDataFrame(rows, "key string, v int")
@@ -209,8 +238,6 @@ def test_per_group_puts_every_group_in_its_own_partition(spark):
 
 
 def test_per_group_folds_groups_when_partitions_are_capped(spark):
-    from pyspark.sql import functions as F
-
     from episcope.operators import groups as G
     df = spark.createDataFrame([(f"g{i}", i) for i in range(10)], "key string, v int")
     spread = G.per_group(df, ["key"], max_parts=3)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from episcope.session import WORKSPACE_CONF
 from episcope.streaming import case_stream as C
@@ -52,3 +53,47 @@ def test_tally_and_month_counts_survive_restart(spark, tmp_path):
                           ("A", "2024-02-01"): (1, 0)}
     finally:
         spark.conf.unset(WORKSPACE_CONF)
+
+
+def _registration_tables(spark, workspace, data_root, batches):
+    """Registers made-up events of real cases, batch after batch; returns the rows of every stored table."""
+    spark.conf.set(WORKSPACE_CONF, str(workspace / "work"))
+    landing = workspace / "landing"
+    try:
+        landing.mkdir(parents=True)
+        for name in ("case_registrations", "case_records", "states"):
+            (landing / f"{name}.parquet").symlink_to(f"{data_root}/sf0.001/{name}.parquet")
+        for i, events in enumerate(batches):
+            _write(landing / "case_events.parquet", f"part-{i}.parquet", events)
+            result = C.stream_registration(spark, str(landing))
+        (base,) = (workspace / "work" / "tables").glob("stream_registration-*")
+        tables = {name: spark.read.parquet(f"{base}/{name}") for name in ("cases", "events", "records")}
+        tables["outgoing"] = spark.read.json(f"{base}/outgoing")
+        tables["result"] = result
+        return {name: sorted(map(str, t.drop("batch", "batch_id").collect())) for name, t in tables.items()}
+    finally:
+        spark.conf.unset(WORKSPACE_CONF)
+
+
+def test_cases_named_in_two_batches_are_registered_once(spark, tmp_path, data_root):
+    cases = spark.read.parquet(f"{data_root}/sf0.001/case_records.parquet").join(
+        spark.read.parquet(f"{data_root}/sf0.001/case_registrations.parquet"), "case_id", "left_semi")
+    one, two = [r[0] for r in cases.select("case_id").distinct().orderBy("case_id").limit(2).collect()]
+    event = lambda seq, case, hour: (seq, case, f"2024-01-02T{hour:02}:00:00", "A", "A-1", "mpox", "LOW", "[]", "2024-01-02")
+    first, second = [event(0, one, 10)], [event(1, one, 11), event(2, two, 12)]
+    apart = _registration_tables(spark, tmp_path / "apart", data_root, [first, second])
+    at_once = _registration_tables(spark, tmp_path / "at_once", data_root, [first + second])
+    assert apart == at_once
+    assert len(apart["cases"]) == len(apart["events"]) == len(apart["outgoing"]) == 2 <= len(apart["records"])
+
+
+def test_times_without_zone_are_utc_in_any_session(spark):
+    rows = [("C-1", "2024-02-01T01:00:00", None), ("C-2", "2024-02-01 01:00Z", None), ("C-3", "2024-02-01T01:00:00+02:00", None),
+            ("C-4", "2024-02-01T01:00", None)]
+    events = spark.createDataFrame(rows, "case_id string, ts string, report_date string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        months = C.with_month(C.decode_events(events)).orderBy("case_id").select(F.col("month").cast("string")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r[0] for r in months] == ["2024-02-01", "2024-02-01", "2024-01-01", "2024-02-01"]
