@@ -23,6 +23,8 @@ ENDPOINT = r"""(?i:https?|ftp|postgres|mysql|mongodb|redis|amqp)://[^\s"'<>]{4,}
 #: Kinds by the part of a credential that they can be.
 PARTS = {"identifier": ["access", "identifier"], "secret": ["assign", "hex", "token"]}
 ORDER = ["assign", "access", "hex", "identifier", "token", "endpoint"]
+#: Parts into which the copies of one text are dealt.
+SALTS = 64
 SPAN = "struct<start:int,rank:int,end:int>"
 
 
@@ -84,11 +86,13 @@ def credentials(docs: DataFrame, scope: int = 300) -> DataFrame:
     found = docs.select("doc_id", text.alias("text"), F.md5(text).alias("key")).withColumns(
         {k: spans(F.col("text"), k, *v) for k, v in STRONG.items()} | {"identifier": spans(F.col("text"), "identifier", IDENTIFIER)}
     )
-    linked = linked_parts(found, scope)
+    # Copies of one text share a key; a salt deals them over many tasks.
+    linked = linked_parts(found, scope).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     base = F.concat(*STRONG)
     return found.select(
-        "doc_id", "key", *[F.size(k).cast("long").alias(f"n_{k}") for k in STRONG], F.sort_array(base).alias("base_spans")
-    ).join(linked, "key", "left").select(
+        "doc_id", "key", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt"),
+        *[F.size(k).cast("long").alias(f"n_{k}") for k in STRONG], F.sort_array(base).alias("base_spans"),
+    ).join(linked, ["key", "salt"], "left").select(
         "doc_id", *[f"n_{k}" for k in STRONG], "base_spans", F.coalesce("linked_spans", F.array().cast(f"array<{SPAN}>")).alias("linked_spans")
     )
 
