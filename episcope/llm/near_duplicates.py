@@ -1,28 +1,35 @@
 """Classes of documents whose multisets of five-word runs overlap by 0.8 or more.
 
 Equal texts are one node from the start. The others meet in buckets of equal BagMinHash bands, and each bucket
-compares its texts with the one that shares most buckets, instead of with each other. Around texts that are similar but
-not similar enough, members can still match one another: they meet again in longer, hence much purer, keys. All
-candidates are verified on the texts. Classes are the connected components of the verified links.
+compares its texts with the shortest of them, its leader, instead of with each other. Texts that both match the leader
+are in one class. Of two others that match each other, one is less similar to the leader than to its partner, which is
+no shorter than the leader: so they share a run of words that the leader lacks. The texts of a leader that share such a
+run form a bucket in turn, with a leader of its own, until no bucket has a text left to compare. Texts filled in from
+one template, whose common part says nothing, thus meet in what else they share. Classes are the connected components
+of the verified links.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from episcope.llm.bag_minhash import overlap, shingles, signatures
+from episcope.llm.bag_minhash import BASE, mixed, shingles, signatures
 from episcope.llm.components import components
-from episcope.llm.storage import saved
+from episcope.llm.storage import new_folder, saved
 from episcope.llm.text import map_texts
 
 COMPONENTS, BAND, BANDS = 64, 4, 16
-#: Second look: keys of twelve components each, which texts of similarity 0.8 share about four times of 64.
-LONG_BAND, LONG_BANDS = 12, 64
+#: Of the runs that two matching texts must share beyond their leader, so many are expected among their keys; that there
+#: is none has a probability of exp(-EXPECTED).
+EXPECTED = 16
+RESULT = "node long, leader long, length int, overlap double, keys array<int>"
 
 
 def fingerprint(text: Column) -> Column:
@@ -30,63 +37,104 @@ def fingerprint(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
-def buckets(nodes: DataFrame, keys: Column) -> DataFrame:
-    """The buckets that hold two nodes or more: bucket, node, and the number of nodes."""
-    entries = nodes.select("node", F.explode(keys).alias("bucket"))
-    return entries.join(entries.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1"), "bucket")
+def elements(text: str) -> np.ndarray:
+    """The shingles of a text as sorted different numbers: each repeat of a shingle has its own."""
+    found = np.sort(shingles(text))
+    first = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else np.zeros(0, int)
+    repeat = np.arange(len(found)) - np.repeat(first, np.diff(np.append(first, len(found))))
+    return np.sort(mixed(found + repeat.astype(np.uint64) * BASE))
 
 
-def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Adds the overlap of the texts of `node` and `leader`."""
+def compare(own: np.ndarray, leader: np.ndarray, similarity: float) -> tuple[float, np.ndarray]:
+    """Overlap of a text with its leader, and keys of which it shares one with any match that the leader does not link.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [overlap(a, b) for a, b in zip(batch["text"].to_pylist(), batch["leader_text"].to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["node"], batch["leader"], pa.array(found, pa.float64())], ["node", "leader", "overlap"])
+    A match is no shorter than the leader, which bounds from below how many elements beyond the leader both have. The
+    least of these is a key of both.
+    """
+    beyond = np.setdiff1d(own, leader, assume_unique=True)
+    shared = len(own) - len(beyond)
+    union = len(leader) + len(beyond)
+    partner = max(len(leader), similarity * len(own))
+    needed = max(math.ceil(similarity / (1 + similarity) * (len(own) + partner) - 1e-6) - shared, 1)
+    keys = beyond[: max(len(beyond) - needed + 1, 0)]
+    if needed > EXPECTED:
+        keys = keys[keys < np.uint64(EXPECTED / needed * 2.0**64)]
+    return shared / union if union else 1.0, keys
+
+
+def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Compares the texts of `node` and `leader`: adds the node's length, `overlap`, and the keys beyond the leader."""
 
-    leaders = texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text"))
-    return pairs.join(texts, "node").join(leaders, "leader").select("node", "leader", "text", "leader_text").mapInArrow(
-        compare, "node long, leader long, overlap double"
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths, overlaps, keys = [], [], []
+            for a, b in zip(batch["text"].to_pylist(), batch["leader_text"].to_pylist(), strict=True):
+                own = elements(a)
+                found, beyond = compare(own, elements(b), similarity)
+                lengths.append(len(own))
+                overlaps.append(found)
+                keys.append((beyond >> np.uint64(32)).astype(np.uint32).view(np.int32))
+            columns = [batch["node"], batch["leader"], pa.array(lengths, pa.int32()), pa.array(overlaps, pa.float64()), pa.array(keys, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "leader", "length", "overlap", "keys"])
+
+    own = texts.join(pairs, "node")
+    leaders = texts.join(pairs.select(F.col("leader").alias("node")).distinct(), "node").select(F.col("node").alias("leader"), F.col("text").alias("leader_text"))
+    return own.join(leaders, "leader").select("node", "leader", "text", "leader_text").mapInArrow(
+        run, RESULT
     )
 
 
+def with_leaders(members: DataFrame) -> DataFrame:
+    """Pairs of `node` and `leader`, the shortest member of a bucket, for buckets with an open member."""
+    leaders = members.groupBy("bucket").agg(F.min(F.struct("length", "node"))["node"].alias("leader"), F.count("*").alias("size"), F.max("open").alias("open"))
+    pairs = members.select("bucket", "node").join(leaders.filter("size > 1 and open").select("bucket", "leader"), "bucket")
+    return pairs.filter("node <> leader").select("node", "leader").distinct()
+
+
+def compared(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The overlaps of all pairs that need a comparison."""
+    spark, folder = texts.sparkSession, new_folder(texts.sparkSession, "overlaps")
+    pairs = saved(with_leaders(members), "pairs")
+    for turn in count():
+        new = verified(pairs, texts, similarity)
+        new.write.parquet(f"{folder}/turn={turn}")
+        # One table of all turns: a union of many would be planned branch by branch.
+        results = spark.read.schema(f"{RESULT}, turn int").parquet(folder).withColumn("open", F.col("overlap") < similarity)
+        # Only the buckets of leaders with new members can have changed, and only those with an open one matter.
+        leaders = results.groupBy("leader").agg(F.max("turn").alias("turn"), F.max("open").alias("open")).filter((F.col("turn") == turn) & F.col("open"))
+        around = results.select("node", "length", "open", "leader", "keys").join(leaders.select("leader"), "leader", "left_semi")
+        members = around.select("node", "length", "open", "leader", F.explode("keys").alias("key")).select(
+            "node", "length", "open", F.xxhash64("leader", "key").alias("bucket")
+        )
+        pairs = saved(with_leaders(members).join(results.select("node", "leader"), ["node", "leader"], "left_anti"), "pairs")
+        if pairs.isEmpty():
+            return results
+
+
 def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """One row for each different text: its fingerprint, `root` of its class, and class_id, the class's least doc_id."""
 
     def sign(texts: list[str]) -> list[pa.Array]:
-        values = signatures([shingles(t) for t in texts], COMPONENTS).view(np.int64)
-        return [pa.array(list(values), pa.list_(pa.int64()))]
+        bags = [shingles(t) for t in texts]
+        values = signatures(bags, COMPONENTS).view(np.int64)
+        return [pa.array(list(values), pa.list_(pa.int64())), pa.array([len(b) for b in bags], pa.int32())]
 
-    signed = map_texts(docs.select("doc_id", "text", fingerprint(F.col("text")).alias("fingerprint")), sign, "signature array<long>")
-    different = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
+    signed = map_texts(docs.select("doc_id", "text", fingerprint(F.col("text")).alias("fingerprint")), sign, "signature array<long>, length int")
+    different = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("length").alias("length"))
     nodes = saved(different.withColumn("node", F.monotonically_increasing_id()), "texts")
 
     band = lambda i: F.xxhash64(i, F.slice("signature", i * BAND + 1, BAND))
-    shared = saved(buckets(nodes, F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)), "buckets")
-    central = shared.groupBy("node").agg(F.sum("size").alias("shared"))
-    leaders = shared.join(central, "node").groupBy("bucket").agg(F.max(F.struct("shared", "node"))["node"].alias("leader"))
-    pairs = shared.join(leaders, "bucket").filter("node <> leader").select("node", "leader").distinct()
+    entries = nodes.select("node", "length", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("bucket"))
+    shared = saved(entries.join(entries.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1").select("bucket"), "bucket"), "buckets")
     own = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), fingerprint(F.col("text")).alias("fingerprint"))
-    wanted = nodes.join(central.select("node"), "node").select("node", F.col("doc_id").alias("first_id"), F.col("fingerprint").alias("wanted"))
+    wanted = nodes.join(shared.select("node").distinct(), "node").select("node", F.col("doc_id").alias("first_id"), F.col("fingerprint").alias("wanted"))
     texts = saved(
         own.join(wanted, (F.col("fingerprint") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
         .select("node", "text")
         .dropDuplicates(["node"]),
         "candidates",
     )
-    first = saved(verified(pairs, texts), "overlaps")
-
-    failed = first.filter(F.col("overlap") < similarity)
-    around = first.join(failed.select("leader").distinct(), "leader", "left_semi").select("node").distinct()
-    component = lambda k, i: F.get("signature", F.pmod(F.xxhash64(k, i), F.lit(COMPONENTS)).cast("int"))
-    long_band = lambda k: F.xxhash64(k, F.transform(F.sequence(F.lit(1), F.lit(LONG_BAND)), lambda i: component(k, i)))
-    again = buckets(nodes.join(around, "node"), F.transform(F.sequence(F.lit(1), F.lit(LONG_BANDS)), long_band))
-    again = saved(again.join(failed.select("node").distinct().withColumn("failed", F.lit(True)), "node", "left"), "buckets")
-    leaders = again.filter("failed").groupBy("bucket").agg(F.min(F.struct(F.xxhash64("bucket", "node"), "node"))["node"].alias("leader"))
-    pairs = again.join(leaders, "bucket").filter("node <> leader").select("node", "leader").distinct()
-    second = verified(pairs.join(first, ["node", "leader"], "left_anti"), texts)
-
-    links = first.unionByName(second).filter(F.col("overlap") >= similarity)
+    links = compared(shared.withColumn("open", F.lit(True)), texts, similarity).filter(F.col("overlap") >= similarity)
     roots = components(links.select(F.col("node").alias("a"), F.col("leader").alias("b")))
     rooted = saved(nodes.select("node", "fingerprint", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "classes")
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))

@@ -61,6 +61,20 @@ def test_near_duplicates_equal_all_pairs(spark, docs, no_docs, rows):
     assert near_duplicates(no_docs).collect() == []
 
 
+def test_near_duplicates_within_a_family_of_one_template(spark):
+    """All texts overlap by 0.75 through their template; pairs that share more overlap by 0.82."""
+    rng = random.Random(10)
+    words = lambda n: " ".join(f"{rng.getrandbits(40):x}" for _ in range(n))
+    template = words(180)
+    texts = [f"{template} {words(30)}" for _ in range(2000)]
+    for _ in range(500):
+        shared = f"{template} {words(10)}"
+        texts += [f"{shared} {words(20)}", f"{shared} {words(20)}"]
+    assert overlap(*texts[:2]) < 0.76 and 0.8 < overlap(*texts[-2:]) < 0.83
+    found = near_duplicates(spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts)], SCHEMA)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - (i >= 2000 and i % 2) for i in range(3000)}
+
+
 def test_leaks_are_found_in_any_order(spark, docs, no_docs):
     rng = random.Random(6)
     items = [article(rng, 3) for _ in range(8)]
