@@ -4,7 +4,8 @@ Every text is cut into chunks of lines where a rolling hash over two neighbourin
 depend on the lines around them alone, so a passage is cut alike wherever it stands, whatever was inserted before
 it. Chunks whose hash occurs in two places are compared byte by byte and removed. A passage seldom begins at a cut,
 so its ends share a chunk with other text: there the two-line windows of the rolling hash are matched in the same
-way. A single line is removed only if it is as long as a passage.
+way. Where two lines have too few words, as in lists and verse, a window grows line by line until it has enough: forwards
+from its first line, and backwards from its last, so that it reaches both ends of a passage. A single line is removed only if it is as long as a passage.
 """
 
 from __future__ import annotations
@@ -27,6 +28,19 @@ def runs(lines: Column, cut_every: int, min_words: int, passage_words: int) -> C
         lambda s: s["written"],
     )
 
+    def grown(rows: Column, window: Column, backwards: bool) -> Column:
+        """The least run of `min_words` that begins with the first line of a window, or ends with its second; or null."""
+        known = F.slice(rows, F.greatest(window + 3 - min_words, F.lit(1)), F.least(window + 2, F.lit(min_words))) if backwards else F.slice(rows, window + 1, min_words)
+        start = F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines"))
+        more = lambda n, s: F.when(n["words"] >= min_words, n).otherwise(F.struct((n["words"] + s["words"]).alias("words"), (n["lines"] + 1).alias("lines")))
+
+        def of_reach(reach: Column) -> Column:
+            first = window + 3 - reach["lines"] if backwards else window + 1
+            span = lambda c: run(c[0]["at"], F.element_at(c, -1)["at"], F.xxhash64(F.transform(c, lambda s: s["hash"])))
+            return F.when((reach["words"] >= min_words) & (reach["lines"] > 1), let(F.slice(rows, first, reach["lines"]), span))
+
+        return let(F.aggregate(F.reverse(known) if backwards else known, start, more), of_reach)
+
     def of_written(rows: Column) -> Column:
         count = F.size(rows)
         pairs = F.zip_with(
@@ -46,8 +60,11 @@ def runs(lines: Column, cut_every: int, min_words: int, passage_words: int) -> C
                 long = F.filter(spans, lambda c: (F.size(c) > 2) & (F.aggregate(c, F.lit(0), lambda n, s: n + s["words"]) >= min_words))
                 return F.transform(long, lambda c: run(c[0]["at"], F.element_at(c, -1)["at"], F.xxhash64(F.transform(c, lambda s: s["hash"]))))
 
+            short = F.filter(F.transform(windows, lambda w, i: F.when(w["words"] < min_words, i)), lambda i: i.isNotNull())
+            longer = F.flatten(F.transform(short, lambda i: F.array(grown(rows, i, False), grown(rows, i, True))))
             return F.concat(
                 let(edges, of_edges),
+                F.array_distinct(F.filter(longer, lambda r: r.isNotNull())),
                 F.transform(F.filter(windows, lambda w: w["words"] >= min_words), lambda w: w["run"]),
                 F.transform(F.filter(rows, lambda s: s["words"] >= passage_words), lambda s: run(s["at"], s["at"], s["hash"])),
             )

@@ -13,7 +13,7 @@ from episcope.llm.quality_model import quality_scores
 from episcope.llm.quality_rules import quality_rules
 from episcope.llm.toxicity import toxicity_scores
 
-from .conftest import SCHEMA, article
+from .conftest import SCHEMA, article, sentence
 
 
 def test_quality_rules_judge_lines_first(spark, docs, no_docs, rows):
@@ -44,6 +44,15 @@ def test_line_dedup_removes_later_copies_of_passages(spark, docs, no_docs, rows)
     assert line_dedup(no_docs).collect() == []
 
 
+def test_line_dedup_removes_passages_of_short_lines(spark):
+    rng = random.Random(12)
+    for _ in range(5):
+        passage = "\n".join(sentence(rng, rng.randint(2, 5)) for _ in range(17))
+        made = [(i, f"{article(rng, 3)}\n{passage}\n{article(rng, 3)}", "", "") for i in (1, 2)]
+        found = {r.doc_id: r.text for r in line_dedup(spark.createDataFrame(made, SCHEMA)).collect()}
+        assert found == {1: made[0][1], 2: made[1][1].replace(f"\n{passage}", "")}
+
+
 def test_credentials_link_weak_parts(spark, docs, no_docs):
     # All credentials are made up for the test.
     token = "aB3" + "xY7z" * 8
