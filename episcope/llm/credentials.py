@@ -25,6 +25,10 @@ PARTS = {"identifier": ["access", "identifier"], "secret": ["assign", "hex", "to
 ORDER = ["assign", "access", "hex", "identifier", "token", "endpoint"]
 #: Parts into which the copies of one text are dealt.
 SALTS = 64
+#: Characters in a cell of the interval join.
+CELL = 512
+#: A scope at which spans that only touch are apart.
+OVERLAP = -1
 SPAN = "struct<start:int,rank:int,end:int>"
 
 
@@ -57,15 +61,17 @@ def spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 1)
 def near(parts: DataFrame, others: DataFrame, scope: int, how: str = "left_semi") -> DataFrame:
     """The parts with one of `others` within `scope` characters in the same text; without, for how='left_anti'.
 
-    An interval join: positions fall into cells as wide as the scope, and a partner can only be in the same cell,
-    the one before or the one after.
+    An interval join: positions fall into cells of one width, and a span is in every cell from its start to its end,
+    widened by the scope on one side of the join. At a scope of OVERLAP, spans meet only if they share a character.
     """
-    cell = F.floor(F.col("start") / max(scope, 1)).cast("long")
-    around = others.select("key", "start", "end", F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell")).alias("o")
-    own = parts.withColumn("cell", cell).alias("p")
+    cell = lambda position: F.floor(position / CELL).cast("long")
+    cells = lambda margin: F.explode(F.sequence(cell(F.col("start") - margin), cell(F.col("end") + margin))).alias("cell")
+    around = others.select("key", "start", "end", cells(max(scope, 0))).alias("o")
+    own = parts.select("*", cells(0)).alias("p")
     meets = (F.col("o.start") <= F.col("p.end") + scope) & (F.col("o.end") >= F.col("p.start") - scope)
     same = (F.col("o.key") == F.col("p.key")) & (F.col("o.cell") == F.col("p.cell"))
-    return own.join(around, same & meets, how).select(*parts.columns)
+    met = own.join(around, same & meets, "left_semi").select(*parts.columns).distinct()
+    return met if how == "left_semi" else parts.join(met, parts.columns, how)
 
 
 def listed(found: Column) -> Column:
@@ -110,8 +116,8 @@ def linked_parts(found: DataFrame, scope: int) -> DataFrame:
     of = lambda kinds: texts.filter(F.col("rank").isin([ORDER.index(k) for k in kinds]))
     strong = of(STRONG)
     # A weak match over a strong one is the same string again.
-    identifiers = near(near(of(["identifier"]), of(PARTS["secret"]), scope), strong, 0, "left_anti")
-    tokens = near(near(of(["token"]), of(PARTS["identifier"]), scope), strong, 0, "left_anti")
+    identifiers = near(near(of(["identifier"]), of(PARTS["secret"]), scope), strong, OVERLAP, "left_anti")
+    tokens = near(near(of(["token"]), of(PARTS["identifier"]), scope), strong, OVERLAP, "left_anti")
     endpoints = near(near(of(["endpoint"]), of(PARTS["identifier"]), scope), of(PARTS["secret"]), scope)
     return (
         identifiers.unionByName(tokens)

@@ -70,6 +70,16 @@ def test_credentials_link_weak_parts(spark, docs, no_docs):
     assert credentials(docs).filter("size(base_spans) > 0").count() == 0 and credentials(no_docs).collect() == []
 
 
+def test_credentials_link_long_spans(spark):
+    # All credentials are made up for the test.
+    access, token = f"AKIA{'Q' * 16}", "aB3" + "xY7z" * 300
+    made = {k: f"{'.' * k} {token} {access}" for k in range(0, 900, 90)} | {1: f'{access} secret = "{token}"', 2: f"{access} https://db.example.org/{'x' * 900} {token}"}
+    df = spark.createDataFrame([(k, v, "", "") for k, v in made.items()], SCHEMA)
+    found = {r.doc_id: r.spans for r in credentials(df).select("doc_id", listed(F.col("linked_spans")).alias("spans")).collect()}
+    assert found.pop(1) == "" and found.pop(2) == "endpoint:21:944"
+    assert found == {k: f"token:{k + 1}:{k + 1 + len(token)}" for k in range(0, 900, 90)}
+
+
 def labelled_documents(spark, bad):
     rng = random.Random(4)
     texts = [(i, bad(rng) if i % 4 == 0 else article(rng, 4), "", "") for i in range(400)]
