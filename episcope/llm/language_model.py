@@ -51,6 +51,8 @@ class Block:
             context = np.append(end if k == 1 else 0, self.at[-1][:-1])
             if k > 1:
                 whole = np.append(False, whole[:-1]) & ~first
+                # Not the text before: the n-grams of a block are the same in any order of its texts.
+                context = np.where(whole, context, self.at[-1])
             pairs, at = np.unique(context * len(vocabulary) + word, return_inverse=True)
             mixed = self.hashes[-1][pairs // len(vocabulary)] * np.uint64(0x9E3779B97F4A7C15) + word_hash[pairs % len(vocabulary)]
             mixed ^= mixed >> np.uint64(29)
@@ -105,7 +107,7 @@ def partition_keys(docs: DataFrame, parts: int) -> Column:
     return F.array(*[F.lit(r["id"]).cast("int") for r in sorted(rows)])
 
 
-def language_model_scores(docs: DataFrame, order: int = 2, folds: int = 7, discount: float = 0.75, leave: float = 0.1) -> DataFrame:
+def language_model_scores(docs: DataFrame, order: int = 3, folds: int = 7, discount: float = 0.75, leave: float = 0.1) -> DataFrame:
     """Scores every text with an n-gram model of all texts that are not held out.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (unigrams with one added to each count) and

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from episcope.llm.language_model import language_model_scores
+from episcope.llm.language_model import Block, language_model_scores
 from episcope.llm.packing import best_fit, pack
 from episcope.llm.token_counts import piece_counter, token_counts
 
@@ -77,6 +77,12 @@ def test_packed_ids_are_the_documents(docs, no_docs, rows):
     assert pack(no_docs).collect() == []
 
 
+def test_ngrams_of_a_block_do_not_depend_on_the_order_of_texts():
+    texts = ["one two three", "four five", "", "six", "two three one four"]
+    one, two = Block(texts, 4), Block(texts[::-1], 4)
+    assert all(sorted(a) == sorted(b) for a, b in zip(one.hashes, two.hashes, strict=True))
+
+
 def test_language_model_equals_a_walk_in_plain_python(docs, no_docs, rows):
     """Third order, so that states of two words fail to shorter ones."""
     end, discount, leave = b"\n", 0.75, 0.1
@@ -102,7 +108,7 @@ def test_language_model_equals_a_walk_in_plain_python(docs, no_docs, rows):
             score += math.log10(chance)
             history = (*history, word)[-2:]
         want[d, len(words), round(score, 6)] += 1
-    found = language_model_scores(docs, order=3).collect()
+    found = language_model_scores(docs).collect()
     assert Counter((r.doc_id, r.n_tokens, round(r.score, 6)) for r in found) == want
     assert all(r.train_tokens == total and r.held_out == out(r.doc_id) for r in found)
     assert language_model_scores(no_docs).collect() == []
