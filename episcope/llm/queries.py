@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from episcope.llm.collocations import collocations
 from episcope.llm.credentials import credentials, listed
 from episcope.llm.decontamination import benchmark_leaks
 from episcope.llm.language_model import language_model_scores
@@ -13,9 +14,11 @@ from episcope.llm.near_duplicates import near_duplicates
 from episcope.llm.packing import pack
 from episcope.llm.quality_model import quality_scores
 from episcope.llm.quality_rules import quality_rules
+from episcope.llm.source_divergence import source_divergence
 from episcope.llm.text import read_table
 from episcope.llm.token_counts import token_counts
 from episcope.llm.toxicity import toxicity_scores
+from episcope.llm.word_codec import decode, encode
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +77,24 @@ def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFr
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary is from that of the other sources of its language, and its marking terms."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations(read_table(spark, data_dir, "documents"))
+
+
+def document_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of word-level tokens of every document, with digests of their ids and of the text that these decode to."""
+    found = decode(encode(read_table(spark, data_dir, "documents")))
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
