@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from episcope.llm.storage import saved
 from episcope.llm.text import slices
-from episcope.llm.word_blocks import WordBlock, packed, unpacked
+from episcope.llm.word_blocks import WordBlock, packed, packed_words, unpacked, unpacked_words
 
 #: This byte is in no UTF-8 text, so neither the end of a piece of text nor a language, with its mark, is ever a word.
 END = b"\xff"
@@ -124,14 +124,15 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, block_words: int, g
                     used[own] = True
                     used[0] = True
                     own = (np.cumsum(used) - 1)[own]
-                    columns = [[group[at[0]]], [known[used].tolist()], [packed(own)], [packed([counts[at]])]]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.list_(pa.binary()), pa.binary(), pa.binary()), strict=True)], ["group", "words", "suffixes", "counts"])
+                    columns = [[group[at[0]]], [packed_words(known[used].tolist())], [packed(own)], [packed([counts[at]])]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary(), pa.binary()), strict=True)], ["group", "words", "suffixes", "counts"])
 
     def build(sent: pa.Table) -> pa.Table:
         number: dict[bytes, int] = defaultdict(count().__next__)
         rows, counts = [], []
         for row in sent.to_pylist():
-            local = np.fromiter(map(number.__getitem__, row["words"]), np.uint32, len(row["words"]))
+            words = unpacked_words(row["words"])
+            local = np.fromiter(map(number.__getitem__, words), np.uint32, len(words))
             rows.append(local[unpacked(row["suffixes"], longest + 1)])
             counts.append(unpacked(row["counts"])[0].astype(np.int64))
         known = list(number)
@@ -152,7 +153,7 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, block_words: int, g
         columns = zip(*out, strict=True) if out else [[]] * 4
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int32(), pa.string(), pa.int64()), strict=True)], names=["lang", "size", "phrase", "n"])
 
-    sent = texts.mapInArrow(send, "group long, words array<binary>, suffixes binary, counts binary")
+    sent = texts.mapInArrow(send, "group long, words binary, suffixes binary, counts binary")
     nodes = sent.groupBy("group").applyInArrow(build, "lang string, size int, phrase string, n long")
     return nodes.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("size") == 0))
 

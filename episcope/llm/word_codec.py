@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from episcope.llm.text import slices, tokenizer_file
-from episcope.llm.word_blocks import WordBlock, packed, unpacked
+from episcope.llm.word_blocks import WordBlock, packed, packed_words, unpacked, unpacked_words
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -53,7 +53,7 @@ def encoded(words: pa.Array, path: str) -> pa.Array:
     return pa.array([e.ids for e in found], pa.list_(pa.int32())).take(different.indices)
 
 
-def encode(docs: DataFrame, vocabulary: str = VOCABULARY, tokenizer_dir: str | None = None, block_words: int = 2_000_000) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str = VOCABULARY, tokenizer_dir: str | None = None, block_words: int = 5_000_000) -> DataFrame:
     """The ids of every text: doc_id and ids, an array of integers.
 
     Equals the tokenizer library without special tokens added; those written in a text count as such. A null text is
@@ -69,7 +69,7 @@ def encode(docs: DataFrame, vocabulary: str = VOCABULARY, tokenizer_dir: str | N
         def row() -> pa.RecordBatch:
             lengths = pa.array([[len(t) for t in block.texts]], pa.list_(pa.int32()))
             doc_ids = pa.ListArray.from_arrays(pa.array([0, len(block.texts)], pa.int32()), pa.concat_arrays(ids))
-            words = pa.array([block.words], pa.list_(pa.binary())).cast(pa.list_(pa.string()))
+            words = pa.array([packed_words(block.words)], pa.binary())
             places = pa.array([packed([np.concatenate(block.texts)])], pa.binary())
             return pa.RecordBatch.from_arrays([doc_ids, lengths, places, words], ["doc_ids", "lengths", "places", "words"])
 
@@ -85,11 +85,9 @@ def encode(docs: DataFrame, vocabulary: str = VOCABULARY, tokenizer_dir: str | N
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pc.list_value_length(batch["words"]).to_numpy()
-            number = np.concatenate([np.arange(n) for n in sizes])
-            yield pa.RecordBatch.from_arrays(
-                [batch["block"].take(pc.list_parent_indices(batch["words"])), pa.array(number, pa.int32()), batch["words"].flatten()], ["block", "number", "word"]
-            )
+            for block, words in zip(batch["block"].to_pylist(), batch["words"].to_pylist(), strict=True):
+                words = pa.array(unpacked_words(words), pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), block)), pa.array(np.arange(len(words), dtype=np.int32)), words], ["block", "number", "word"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = tokenizer_file(vocabulary, tokenizer_dir)
@@ -108,7 +106,7 @@ def encode(docs: DataFrame, vocabulary: str = VOCABULARY, tokenizer_dir: str | N
         edges = ends[np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])]
         return pa.table([block["doc_ids"].combine_chunks().flatten(), pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids, pa.int32()))], names=["doc_id", "ids"])
 
-    blocks = docs.select("doc_id", "text").mapInArrow(split, f"doc_ids array<{id_type}>, lengths array<int>, places binary, words array<string>")
+    blocks = docs.select("doc_id", "text").mapInArrow(split, f"doc_ids array<{id_type}>, lengths array<int>, places binary, words binary")
     # Both readers take whole rows of this one exchange, so every block is built once.
     dealt = blocks.withColumn("block", F.monotonically_increasing_id()).repartition(parts, "block")
     asked = dealt.mapInArrow(ask, "block long, number int, word string")
