@@ -156,7 +156,7 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, top_terms: int = 200
     cells = saved(counts.drop("docs").join(kept.drop("docs"), ["lang", "term"]), "kept-terms")
     terms = cells.groupBy("lang", "term").agg(F.first("lang_n").alias("lang_n"))
     langs = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
-    langs = langs.withColumn("blocks", F.expr(f"terms div {block_terms} + 1"))
+    langs = saved(langs.withColumn("blocks", F.expr(f"terms div {block_terms} + 1")), "languages")
     by_source = Window.partitionBy("lang").orderBy("source")
     groups = saved(
         texts.select("lang", "source")
