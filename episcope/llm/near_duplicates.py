@@ -1,12 +1,12 @@
 """Classes of documents whose multisets of five-word runs overlap by 0.8 or more.
 
-Equal texts are one node from the start. The others meet in buckets of equal BagMinHash bands, and each bucket
-compares its texts with the shortest of them, its leader, instead of with each other. Texts that both match the leader
-are in one class. Of two others that match each other, one is less similar to the leader than to its partner, which is
-no shorter than the leader: so they share a run of words that the leader lacks. The texts of a leader that share such a
-run form a bucket in turn, with a leader of its own, until no bucket has a text left to compare. Texts filled in from
-one template, whose common part says nothing, thus meet in what else they share. Classes are the connected components
-of the verified links.
+Equal texts are one node from the start. The others meet in buckets of equal BagMinHash bands, and a bucket of
+more than a few compares its texts with one of them, its leader, instead of with each other. The leader is the text that meets the most
+others in all buckets: of edited copies that is the one they were made from, which is closer to them than they are to each
+other. Texts that both match the leader are in one class. Two others that match each other share a run of words that the
+leader lacks, as otherwise the leader would match too. The texts of a leader that share such a run form a bucket in turn,
+with a leader of its own, until no bucket has a text left to compare. Texts filled in from one template, whose common
+part says nothing, thus meet in what else they share. Classes are the connected components of the verified links.
 """
 
 from __future__ import annotations
@@ -26,10 +26,9 @@ from episcope.llm.storage import new_folder, saved
 from episcope.llm.text import map_texts
 
 COMPONENTS, BAND, BANDS = 64, 4, 16
-#: Of the runs that two matching texts must share beyond their leader, so many are expected among their keys; that there
-#: is none has a probability of exp(-EXPECTED).
-EXPECTED = 16
-RESULT = "node long, leader long, length int, overlap double, keys array<int>"
+#: Buckets of so many texts compare each with each, larger ones with a leader.
+SMALL = 32
+RESULT = "node long, leader long, led boolean, meetings long, length int, overlap double, beyond array<int>, spare int"
 
 
 def fingerprint(text: Column) -> Column:
@@ -45,70 +44,90 @@ def elements(text: str) -> np.ndarray:
     return np.sort(mixed(found + repeat.astype(np.uint64) * BASE))
 
 
-def compare(own: np.ndarray, leader: np.ndarray, similarity: float) -> tuple[float, np.ndarray]:
-    """Overlap of a text with its leader, and keys of which it shares one with any match that the leader does not link.
+def compare(own: np.ndarray, leader: np.ndarray, shortest: int, similarity: float) -> tuple[float, np.ndarray, int]:
+    """Overlap of a text with its leader, its elements beyond the leader, and how many of these a match may lack, and one.
 
-    A match is no shorter than the leader, which bounds from below how many elements beyond the leader both have. The
-    least of these is a key of both.
+    A match that the leader does not link is no shorter than the `shortest` text of the leader, which bounds from below
+    how many elements beyond the leader both have.
     """
     beyond = np.setdiff1d(own, leader, assume_unique=True)
     shared = len(own) - len(beyond)
     union = len(leader) + len(beyond)
-    partner = max(len(leader), similarity * len(own))
+    partner = max(shortest, similarity * len(own))
     needed = max(math.ceil(similarity / (1 + similarity) * (len(own) + partner) - 1e-6) - shared, 1)
-    keys = beyond[: max(len(beyond) - needed + 1, 0)]
-    if needed > EXPECTED:
-        keys = keys[keys < np.uint64(EXPECTED / needed * 2.0**64)]
-    return shared / union if union else 1.0, keys
+    return shared / union if union else 1.0, beyond, len(beyond) - needed + 1
 
 
 def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Compares the texts of `node` and `leader`: adds the node's length, `overlap`, and the keys beyond the leader."""
+    """Compares the texts of `node` and `leader`: adds the node's length and what `compare` finds."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leader, known = None, None
         for batch in batches:
-            lengths, overlaps, keys = [], [], []
-            for a, b in zip(batch["text"].to_pylist(), batch["leader_text"].to_pylist(), strict=True):
+            lengths, overlaps, beyond, spare = [], [], [], []
+            for name, a, b, shortest, led in zip(*(batch[c].to_pylist() for c in ("leader", "text", "leader_text", "shortest", "led")), strict=True):
+                if name != leader:  # the rows of a leader mostly follow each other
+                    leader, known = name, elements(b)
                 own = elements(a)
-                found, beyond = compare(own, elements(b), similarity)
+                found = compare(own, known, shortest, similarity)
                 lengths.append(len(own))
-                overlaps.append(found)
-                keys.append((beyond >> np.uint64(32)).astype(np.uint32).view(np.int32))
-            columns = [batch["node"], batch["leader"], pa.array(lengths, pa.int32()), pa.array(overlaps, pa.float64()), pa.array(keys, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "leader", "length", "overlap", "keys"])
+                overlaps.append(found[0])
+                beyond.append((found[1] >> np.uint64(32)).astype(np.uint32).view(np.int32) if led and found[2] > 0 else [])
+                spare.append(found[2])
+            types = (pa.int32(), pa.float64(), pa.list_(pa.int32()), pa.int32())
+            columns = [pa.array(c, t) for c, t in zip((lengths, overlaps, beyond, spare), types, strict=True)]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("node", "leader", "led", "meetings")), *columns], ["node", "leader", "led", "meetings", "length", "overlap", "beyond", "spare"])
 
-    own = texts.join(pairs, "node")
     leaders = texts.join(pairs.select(F.col("leader").alias("node")).distinct(), "node").select(F.col("node").alias("leader"), F.col("text").alias("leader_text"))
-    return own.join(leaders, "leader").select("node", "leader", "text", "leader_text").mapInArrow(
-        run, RESULT
-    )
+    both = texts.join(pairs, "node").join(leaders, "leader")
+    return both.select("node", "leader", "led", "meetings", "shortest", "text", "leader_text").mapInArrow(run, RESULT)
+
+
+def to_compare(members: DataFrame) -> DataFrame:
+    """Pairs of `node` and `leader` in buckets with an open member; `led` if it is the leader of a large bucket."""
+    first = F.min(F.struct((-F.col("meetings")).alias("order"), "length", "node"))["node"]
+    buckets = members.groupBy("bucket").agg(first.alias("leader"), F.min("length").alias("shortest"), F.count("*").alias("size"), F.max("open").alias("any_open"))
+    members = members.join(buckets.filter("size > 1 and any_open").drop("any_open"), "bucket")
+    large = members.filter((F.col("size") > SMALL) & (F.col("node") != F.col("leader"))).select("node", "leader", "meetings", "shortest", F.lit(True).alias("led"))
+    few = members.filter(F.col("size") <= SMALL)
+    others = few.select("bucket", F.col("node").alias("other"), F.col("open").alias("other_open"))
+    small = few.drop("leader").join(others, "bucket").filter("node > other and (open or other_open)")
+    small = small.select("node", F.col("other").alias("leader"), "meetings", "shortest", F.lit(False).alias("led"))
+    return large.union(small).groupBy("node", "leader").agg(F.max("led").alias("led"), F.first("meetings").alias("meetings"), F.min("shortest").alias("shortest"))
 
 
-def with_leaders(members: DataFrame) -> DataFrame:
-    """Pairs of `node` and `leader`, the shortest member of a bucket, for buckets with an open member."""
-    leaders = members.groupBy("bucket").agg(F.min(F.struct("length", "node"))["node"].alias("leader"), F.count("*").alias("size"), F.max("open").alias("open"))
-    pairs = members.select("bucket", "node").join(leaders.filter("size > 1 and open").select("bucket", "leader"), "bucket")
-    return pairs.filter("node <> leader").select("node", "leader").distinct()
+def around_leaders(results: DataFrame) -> DataFrame:
+    """Buckets of the texts of a leader that share an element beyond it: every two that may match have one in common.
+
+    Both lack no more than `spare` - 1 of their elements beyond the leader in common, so they meet in the first `spare`
+    of each, in any order. The order is by how many texts of the leader have an element, so that what all share comes last.
+    """
+    own = ["leader", "node", "meetings", "length", "open", "spare"]
+    elements = results.select(*own, F.size("beyond").alias("size"), F.explode("beyond").alias("element"))
+    common = elements.groupBy("leader", "element").agg(F.count("*").alias("holders")).filter("holders > 1")
+    held = elements.join(common, ["leader", "element"]).groupBy(*own, "size").agg(F.sort_array(F.collect_list(F.struct("holders", "element"))).alias("held"))
+    # Elements of no other text come first.
+    first = F.expr("slice(held, 1, greatest(spare - (size - size(held)), 0))")
+    return held.select("node", "meetings", "length", "open", "leader", F.explode(first).alias("key")).select(
+        "node", "meetings", "length", "open", F.xxhash64("leader", "key.element").alias("bucket")
+    )
 
 
 def compared(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The overlaps of all pairs that need a comparison."""
     spark, folder = texts.sparkSession, new_folder(texts.sparkSession, "overlaps")
-    pairs = saved(with_leaders(members), "pairs")
+    pairs = saved(to_compare(members), "pairs")
     for turn in count():
-        new = verified(pairs, texts, similarity)
-        new.write.parquet(f"{folder}/turn={turn}")
+        verified(pairs, texts, similarity).write.parquet(f"{folder}/turn={turn}")
         # One table of all turns: a union of many would be planned branch by branch.
         results = spark.read.schema(f"{RESULT}, turn int").parquet(folder).withColumn("open", F.col("overlap") < similarity)
-        # Only the buckets of leaders with new members can have changed, and only those with an open one matter.
-        leaders = results.groupBy("leader").agg(F.max("turn").alias("turn"), F.max("open").alias("open")).filter((F.col("turn") == turn) & F.col("open"))
-        around = results.select("node", "length", "open", "leader", "keys").join(leaders.select("leader"), "leader", "left_semi")
-        members = around.select("node", "length", "open", "leader", F.explode("keys").alias("key")).select(
-            "node", "length", "open", F.xxhash64("leader", "key").alias("bucket")
-        )
-        pairs = saved(with_leaders(members).join(results.select("node", "leader"), ["node", "leader"], "left_anti"), "pairs")
-        if pairs.isEmpty():
+        if pairs.filter("led").isEmpty():
             return results
+        # Only the texts of leaders with new ones can meet anew, and only those with an open one matter.
+        led = results.filter("led")
+        leaders = led.groupBy("leader").agg(F.max("turn").alias("turn"), F.max("open").alias("open")).filter((F.col("turn") == turn) & F.col("open"))
+        members = around_leaders(led.join(leaders.select("leader"), "leader", "left_semi"))
+        pairs = saved(to_compare(members).join(results.select("node", "leader"), ["node", "leader"], "left_anti"), "pairs")
 
 
 def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -125,16 +144,18 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     band = lambda i: F.xxhash64(i, F.slice("signature", i * BAND + 1, BAND))
     entries = nodes.select("node", "length", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("bucket"))
-    shared = saved(entries.join(entries.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1").select("bucket"), "bucket"), "buckets")
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    shared = saved(entries.join(sizes, "bucket"), "buckets")
+    meetings = shared.groupBy("node").agg(F.sum("size").alias("meetings"))
     own = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), fingerprint(F.col("text")).alias("fingerprint"))
-    wanted = nodes.join(shared.select("node").distinct(), "node").select("node", F.col("doc_id").alias("first_id"), F.col("fingerprint").alias("wanted"))
+    wanted = nodes.join(meetings.select("node"), "node").select("node", F.col("doc_id").alias("first_id"), F.col("fingerprint").alias("wanted"))
     texts = saved(
         own.join(wanted, (F.col("fingerprint") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
         .select("node", "text")
         .dropDuplicates(["node"]),
         "candidates",
     )
-    links = compared(shared.withColumn("open", F.lit(True)), texts, similarity).filter(F.col("overlap") >= similarity)
+    links = compared(shared.drop("size").join(meetings, "node").withColumn("open", F.lit(True)), texts, similarity).filter(F.col("overlap") >= similarity)
     roots = components(links.select(F.col("node").alias("a"), F.col("leader").alias("b")))
     rooted = saved(nodes.select("node", "fingerprint", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "classes")
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))
