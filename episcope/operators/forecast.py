@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from episcope.operators import groups as G
+from episcope.operators.features import SEQUENCE_FEATURES
 from episcope.operators.lstm import LstmRegressor
 
 OUTPUT_FIELDS = [
@@ -180,3 +181,32 @@ def fit_forecasters(sequences: DataFrame, series: DataFrame, keys: Sequence[str]
     # Co-group on the slot alone so both sides keep their one-group-per-task
     # partitioning (co-partitioning needs every grouping key hashed).
     return left.groupBy(G.SLOT).cogroup(right.groupBy(G.SLOT)).applyInPandas(run, schema)
+
+
+def predict_stored(sequences: DataFrame, models: DataFrame, keys: Sequence[str] = ("disease",)) -> DataFrame:
+    """Single-step predictions of stored forecasters: keys, date, actual, predicted.
+
+    ``models`` holds one row per series with the JSON parameters of
+    :func:`fit_forecasters`; scaling and feature order are the stored ones.
+    The steps of ``sequences`` carry the columns of ``SEQUENCE_FEATURES``.
+    """
+    keys = list(keys)
+    schema = T.StructType([sequences.schema[k] for k in keys] + [
+        T.StructField("date", T.DateType()), T.StructField("actual", T.DoubleType()),
+        T.StructField("predicted", T.DoubleType())])
+
+    def run(seq: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        if not len(seq) or not len(model):
+            return pd.DataFrame(columns=schema.names)
+        saved = json.loads(model["model"].iloc[0])
+        names, scaler = saved["features"], saved["scaler"]
+        x = np.stack([np.stack(s) for s in seq["steps"]]).astype(float)
+        x = x[:, :, [SEQUENCE_FEATURES.index(n) for n in names]]
+        x = np.nan_to_num(_standardize(x, names, scaler), nan=0.0)
+        mean, std = scaler.get("target", (0.0, 1.0))
+        z = LstmRegressor.from_json(json.dumps(saved["network"])).predict(x)
+        out = seq[[*keys, "date"]].copy()
+        out["actual"] = seq["target"].astype(float)
+        out["predicted"] = np.maximum(np.expm1(z * (std or 1.0) + mean), 0.0)
+        return out
+    return sequences.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInPandas(run, schema)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from episcope.functions import cyclical, lenient_int, strip, yes_flag
-from episcope.sources.schemas import EXPOSURE_COLUMNS, SYMPTOM_COLUMNS
+from episcope.sources.schemas import EXPOSURE_COLUMNS, SCHEMAS, SYMPTOM_COLUMNS
 
 # Age bands of the line list and their ordinal codes; other values map to 1.
 AGE_ORDINALS = {"0-14": 0, "15-24": 1, "25-64": 2, "65+": 3}
@@ -25,6 +25,10 @@ FRAME_COLUMNS = ["state", "yr", "mo", "ord", "confirmed", "reports", "lag1", "la
                  "trend", "outbreak", "hotspot", "sin", "cos"]
 FRAME_FEATURES = ["lag1", "lag2", "roll3", "trend", "hotspot", "sin", "cos", "confirmed",
                   "reports"]
+# Frame features that surveillance events of any disease have too.
+EVENT_FEATURES = FRAME_FEATURES[:7]
+# Symptom columns in the order of the line list, which is that of the symptom flags.
+LINE_LIST_SYMPTOMS = [f.name for f in SCHEMAS["line_list"] if f.name in SYMPTOM_COLUMNS]
 
 
 def canonical_states(states: DataFrame) -> DataFrame:

@@ -226,3 +226,30 @@ def top_states(panel: DataFrame, k: int = 10) -> DataFrame:
     return (totals.withColumn("rank", F.row_number().over(w).cast("int"))
             .filter(F.col("rank") <= k)
             .select("disease", "rank", "state", "total_confirmed"))
+
+
+def situation_report(panel: DataFrame) -> DataFrame:
+    """National weekly report per disease: this week, the year so far and the year before.
+
+    ``previous_week`` is the calendar week before and ``ytd_last_year`` the year
+    before up to the same week number; both are null where the panel has no rows.
+    """
+    by_state = panel.groupBy("disease", "year", "week", "state").agg(
+        F.sum("confirmed").alias("confirmed"), F.sum("deaths").alias("deaths"), F.min("date").alias("date"))
+    weeks = by_state.groupBy("disease", "year", "week").agg(
+        F.sum("confirmed").alias("confirmed"), F.sum("deaths").alias("deaths"),
+        F.count_if(F.col("confirmed") > 0).alias("states_affected"), F.min("date").alias("date"))
+    so_far = Window.partitionBy("disease", "year").orderBy("week")
+    in_order = Window.partitionBy("disease").orderBy("date")
+    # Rows of the year before up to this week number: 100 numbers a year, of which 53 are used.
+    year_before = Window.partitionBy("disease").orderBy(F.col("year") * 100 + F.col("week"))
+    report = weeks.select(
+        "*", F.sum("confirmed").over(so_far).alias("ytd_confirmed"), F.sum("deaths").over(so_far).alias("ytd_deaths"),
+        F.when(F.lag("date").over(in_order) == F.date_sub("date", 7), F.lag("confirmed").over(in_order)).alias("previous_week"),
+        F.collect_list(F.struct("year", "week", "confirmed")).over(year_before.rangeBetween(-153, -100)).alias("_before"))
+    same_weeks = F.filter("_before", lambda r: (r["year"] == F.col("year") - 1) & (r["week"] <= F.col("week")))
+    total = F.aggregate(same_weeks, F.lit(0).cast("long"), lambda n, r: n + r["confirmed"])
+    return report.select(
+        "disease", "year", "week", "confirmed", "deaths", "states_affected", "ytd_confirmed", "ytd_deaths",
+        cfr("ytd_deaths", "ytd_confirmed").alias("ytd_cfr"), "previous_week",
+        F.when(F.size(same_weeks) > 0, total).alias("ytd_last_year"))

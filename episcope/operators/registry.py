@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from episcope.functions import strip
+from episcope.functions import cyclical, strip
+from episcope.operators.linelist import LINE_LIST_SYMPTOMS, age_ordinal
+from episcope.operators.risk import grade_diagnosis
 
 CASE_COLUMNS = ["case_id", "report_date", "state", "lga", "disease", "n_symptoms",
                 "has_documents", "n_files", "created_at"]
@@ -121,3 +123,79 @@ def monthly_trend(events: DataFrame, state=None, disease=None, years=None) -> Da
         rows = rows.filter(F.year("report_date").between(lo, hi))
     return rows.groupBy(F.trunc("report_date", "month").alias("month")).agg(
         F.sum("new_cases").cast("long").alias("cases"), F.sum("deaths").cast("long").alias("deaths"))
+
+
+INTAKE_COLUMNS = ["case_id", "id_given", "created_at", "report_date", "state", "lga", "disease",
+                  "n_symptoms", "pred_label", "pred_risk", "pred_confidence", "recommendation",
+                  "alert_status"]
+
+
+def identified(submissions: DataFrame) -> DataFrame:
+    """Submitted forms, once each, with ``id_given`` and a case_id for those that came without one.
+
+    The id is a hash of everything the form says, so a form that is sent again
+    gets the same id.  Null, empty text and an empty list count as different.
+    """
+    said = [F.unix_micros(c).alias(c) if t.startswith("timestamp") else F.col(c)
+            for c, t in submissions.dtypes if c != "case_id"]
+    digest = F.sha2(F.to_json(F.struct(*said), {"ignoreNullFields": "false"}), 256)
+    made = F.concat(F.lit("C-"), F.upper(F.substring(digest, 1, 32)))
+    return submissions.distinct().withColumn("id_given", F.col("case_id").isNotNull()).withColumn(
+        "case_id", F.coalesce("case_id", made))
+
+
+def _symptom_name(text: Column) -> Column:
+    return F.replace(F.replace(F.lower(strip(text)), F.lit(" "), F.lit("_")), F.lit("_new"), F.lit(""))
+
+
+def form_features(zones: list[str]) -> dict[str, Column]:
+    """Features of the diagnosis model from a submitted form joined with its state; unknown ones are 0."""
+    said = F.transform(F.coalesce("symptoms", F.array().cast("array<string>")), _symptom_name)
+    names = {c: c.lower().replace("_new", "") for c in LINE_LIST_SYMPTOMS}
+    flags = {c: F.coalesce(F.array_contains(said, n), F.lit(False)).cast("int") for c, n in names.items()}
+    matched = lambda wanted: F.size(F.array_intersect(said, F.array(*[F.lit(n) for n in wanted])))
+    sin, cos = cyclical(F.month("report_date"), 12.0)
+    zone = F.coalesce(F.substring("zone", 1, 12), F.lit("missing"))
+    return flags | {
+        "n_symptoms": matched(names.values()),
+        "n_hemorrhagic": matched([n for c, n in names.items() if "bleed" in c or "blood" in c]),
+        "rodents_excreta": F.col("rodent_contact"), "contact_with_source_case_new": F.col("known_contact"),
+        "age_ord": age_ordinal("age_group"), "sex_f": (strip("sex").try_cast("double") == 2).cast("int"),
+        "hotspot": F.col("hotspot").cast("int"), "month_sin": sin, "month_cos": cos,
+    } | {f"zone_{z}": (zone == z).cast("int") for z in zones}
+
+
+def take_in(submissions: DataFrame, states: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """Case rows of submitted forms with the prediction of a diagnosis model.
+
+    ``weights`` holds its intercept and the weight of each feature by name.
+    """
+    forms = identified(submissions).join(states.select("state", "zone", "hotspot"), "state", "left")
+    features = form_features([f[5:] for f in weights if f.startswith("zone_")])
+    margin = F.lit(weights["intercept"])
+    for name, weight in weights.items():
+        if name in features:
+            margin = margin + F.lit(weight) * F.coalesce(features[name].cast("double"), F.lit(0.0))
+    label, level, confidence, action = grade_diagnosis(F.col("pred_risk"))
+    return forms.withColumn("pred_risk", F.bround(margin, 2)).select(
+        "*", distinct_symptoms(F.col("symptoms")).cast("int").alias("n_symptoms"),
+        label.alias("pred_label"), confidence.alias("pred_confidence"),
+        action.alias("recommendation"), level.alias("alert_status")).select(*INTAKE_COLUMNS)
+
+
+def lab_results(records: DataFrame) -> DataFrame:
+    """Latest PCR result of each case: case_id and ``lab_positive`` (at equal times, positive wins)."""
+    result = F.lower(strip(F.col("lab_info")["pcr_result"]))
+    known = records.select("case_id", "created_at", result.alias("result")).filter(
+        F.col("result").isin("positive", "negative"))
+    return known.groupBy("case_id").agg(
+        F.max(F.struct("created_at", F.col("result") == "positive"))["col2"].alias("lab_positive"))
+
+
+def lab_agreement(triaged: DataFrame, records: DataFrame) -> DataFrame:
+    """Share of PCR-positive cases per disease and risk level of triaged cases."""
+    rows = triaged.join(lab_results(records), "case_id", "left")
+    counted = rows.groupBy("disease", "risk_level").agg(
+        F.count("*").alias("cases"), F.count("lab_positive").alias("tested"),
+        F.count_if("lab_positive").alias("lab_positive"))
+    return counted.withColumn("positivity", F.col("lab_positive") / F.nullif("tested", F.lit(0)))

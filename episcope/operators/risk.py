@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from episcope.functions import strip
+from episcope.functions import cyclical, strip
 from episcope.operators.linelist import age_ordinal
 
 # Default outbreak-margin weights: intercept and per-feature weights.
@@ -57,15 +57,18 @@ def latest_per_series(frame: DataFrame, normalized: DataFrame) -> DataFrame:
         last.scalar().alias("last_report"))
 
 
-def rank_risk(latest: DataFrame, disease: str = "lassa_fever",
-              weights: dict[str, float] = OUTBREAK_WEIGHTS) -> DataFrame:
+def rank_risk(latest: DataFrame, disease: str | None = "lassa_fever",
+              weights: dict[str, float] = OUTBREAK_WEIGHTS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rank states by outbreak margin into HIGH / MEDIUM / LOW.
 
+    Without ``disease``, states are ranked within the diseases of that column;
+    ``keep`` names columns carried along.
+
     pct = (rank + (ties - 1) / 2) / n with the lowest rank for ties, i.e. the
     average rank over n; the window runs over one row per state.
     """
-    scored = latest.withColumn("disease", F.lit(disease)).withColumn(
-        "margin", F.bround(linear_margin(weights), 6))
+    named = latest if disease is None else latest.withColumn("disease", F.lit(disease))
+    scored = named.withColumn("margin", F.bround(linear_margin(weights), 6))
     g = Window.partitionBy("disease")
     r = F.rank().over(g.orderBy("margin"))
     ties = F.count("*").over(Window.partitionBy("disease", "margin"))
@@ -78,7 +81,30 @@ def rank_risk(latest: DataFrame, disease: str = "lassa_fever",
     return ranked.select(
         "disease", "state", "margin", "pct", "level",
         (F.lit(0.5) + F.lit(0.49) * F.col("pct")).alias("confidence"), arrow.alias("arrow"),
-        _action(F.col("level")).alias("action"), F.col("confirmed").alias("recent"))
+        _action(F.col("level")).alias("action"), F.col("confirmed").alias("recent"), *keep)
+
+
+def latest_event_months(events: DataFrame, states: DataFrame, least_months: int = 3) -> DataFrame:
+    """Latest month of each disease and state with its outbreak features, from surveillance events.
+
+    Months without events do not count; series with fewer than ``least_months`` are left out.
+    """
+    months = events.filter(F.col("state").isNotNull() & F.col("report_date").isNotNull()).groupBy(
+        "disease", "state", F.trunc("report_date", "month").alias("month")).agg(
+        F.sum("new_cases").cast("long").alias("confirmed"))
+    series = Window.partitionBy("disease", "state").orderBy("month")
+    confirmed = F.col("confirmed").cast("double")
+    sin, cos = cyclical(F.month("month"), 12.0)
+    framed = months.select(
+        "*", F.lag(confirmed, 1).over(series).alias("lag1"), F.lag(confirmed, 2).over(series).alias("lag2"),
+        F.avg(confirmed).over(series.rowsBetween(-3, -1)).alias("roll3"), sin.alias("sin"),
+        cos.alias("cos"), F.row_number().over(series).alias("_n"))
+    columns = [c for c in framed.columns if c not in ("disease", "state")]
+    latest = framed.groupBy("disease", "state").agg(F.max_by(F.struct(*columns), "month").alias("_r"))
+    hot = states.select("state", F.when(F.col("hotspot"), 1).otherwise(0).alias("hotspot"))
+    return (latest.filter(F.col("_r._n") >= least_months).select("disease", "state", "_r.*")
+            .withColumn("trend", F.col("lag1") - F.col("lag2")).join(hot, "state", "left")
+            .fillna(0, subset=["hotspot"]))
 
 
 def risk_signals(ranked: DataFrame) -> DataFrame:
@@ -97,6 +123,13 @@ def symptom_counts(symptoms: F.Column) -> tuple[F.Column, F.Column]:
     return F.size(cleaned), F.size(bleeding)
 
 
+def grade_diagnosis(margin: F.Column) -> tuple[F.Column, F.Column, F.Column, F.Column]:
+    """Label, risk level, confidence and action that follow from a diagnosis margin."""
+    level = F.when(margin > 0.8, "HIGH").when(margin > 0, "MEDIUM").otherwise("LOW")
+    confidence = F.bround(F.lit(1.0) / (F.lit(1.0) + F.exp(-F.abs(margin))), 2)
+    return F.when(margin > 0, "LIKELY").otherwise("unlikely"), level, confidence, _action(level)
+
+
 def triage(cases: DataFrame, states: DataFrame, weights=TRIAGE_WEIGHTS) -> DataFrame:
     """Triage label, level, confidence, action and outcome severity per case."""
     hot = states.select(F.col("state"), F.when(F.col("hotspot"), 1).otherwise(0).alias("hotspot"))
@@ -108,11 +141,8 @@ def triage(cases: DataFrame, states: DataFrame, weights=TRIAGE_WEIGHTS) -> DataF
     d = F.bround(linear_margin(weights["diagnosis"]), 2)
     o = F.bround(linear_margin(weights["outcome"]), 2)
     out = base.select("case_id", d.alias("diagnosis_margin"), o.alias("outcome_margin"))
-    level = (F.when(F.col("diagnosis_margin") > 0.8, "HIGH")
-             .when(F.col("diagnosis_margin") > 0, "MEDIUM").otherwise("LOW"))
-    conf = F.bround(F.lit(1.0) / (F.lit(1.0) + F.exp(-F.abs("diagnosis_margin"))), 2)
+    label, level, confidence, action = grade_diagnosis(F.col("diagnosis_margin"))
     return out.select(
-        "case_id", "diagnosis_margin", "outcome_margin",
-        F.when(F.col("diagnosis_margin") > 0, "LIKELY").otherwise("unlikely").alias("pred_label"),
-        level.alias("risk_level"), conf.alias("confidence"), _action(level).alias("action"),
+        "case_id", "diagnosis_margin", "outcome_margin", label.alias("pred_label"),
+        level.alias("risk_level"), confidence.alias("confidence"), action.alias("action"),
         F.when(F.col("outcome_margin") > 0, "elevated").otherwise("lower").alias("severity"))

@@ -74,8 +74,12 @@ def case_label_rows(spark: SparkSession, data_dir: str, target: str) -> DataFram
     return norm.filter(F.col("outcome_known") == 1)
 
 
-def case_training_rows(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    """(serial, x, ord, label) rows of the diagnosis ('positive') or outcome ('deceased') model."""
+def case_training_rows(spark: SparkSession, data_dir: str,
+                       target: str) -> tuple[DataFrame, list[str]]:
+    """(serial, x, ord, label) rows of the diagnosis ('positive') or outcome ('deceased') model.
+
+    Comes with the names of the features in ``x``.
+    """
     feats = L.case_features(case_label_rows(spark, data_dir, target), keep=("ord", target))
     zones = _zones(feats)
     x = F.concat(
@@ -86,17 +90,21 @@ def case_training_rows(spark: SparkSession, data_dir: str, target: str) -> DataF
         F.array(*[F.when(F.col("zone") == z, 1.0).otherwise(0.0) for z in zones] or
                 [F.lit(0.0)]).cast("array<double>"),
         F.array("month_sin", "month_cos"))
-    return feats.select("serial", x.alias("x"), "ord", F.col(target).alias("label"))
+    names = [*L.LINE_LIST_SYMPTOMS, "n_symptoms", "n_hemorrhagic", *L.EXPOSURE_COLUMNS, "age_ord",
+             "sex_f", "urban", "hotspot", *([f"zone_{z}" for z in zones] or ["zone_"]),
+             "month_sin", "month_cos"]
+    return feats.select("serial", x.alias("x"), "ord", F.col(target).alias("label")), names
 
 
-def outbreak_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def outbreak_training_rows(spark: SparkSession, data_dir: str,
+                           features=L.FRAME_FEATURES) -> DataFrame:
     frame = outbreak_frame(spark, data_dir)
-    x = F.array(*[F.col(c).cast("double") for c in L.FRAME_FEATURES])
+    x = F.array(*[F.col(c).cast("double") for c in features])
     return frame.select("state", "ord", x.alias("x"), F.col("outbreak").alias("label"))
 
 
 def _online_result(spark: SparkSession, data_dir: str, rows: DataFrame, order, name: str,
-                   bucket_width=None) -> DataFrame:
+                   features: list[str], bucket_width=None) -> DataFrame:
     work = run_path(spark, f"online_svm/{name}", data_dir)
     scored, summary = V.online_svm(rows, "x", "label", order, work, bucket_width=bucket_width)
     auc = M.roc_auc(scored, by=None, score="margin", label="label")
@@ -104,8 +112,10 @@ def _online_result(spark: SparkSession, data_dir: str, rows: DataFrame, order, n
                                   flag="_f", label="label").select("f1")
     model = spark.createDataFrame(
         [(name, json.dumps(summary["mean"]), json.dumps(summary["std"]),
-          json.dumps(summary["state"]), summary["dim"])],
-        "model string, mean string, std string, state string, dim int")
+          json.dumps(summary["state"]), summary["dim"], json.dumps(features), summary["n"],
+          summary["n_warm"])],
+        "model string, mean string, std string, state string, dim int, features string, n long, "
+        "n_warm long")
     publish_table(model, f"{work}/model")
     # Both metrics are one-row aggregates; F1 is attached as a scalar subquery.
     result = auc.select(
@@ -117,22 +127,62 @@ def _online_result(spark: SparkSession, data_dir: str, rows: DataFrame, order, n
 
 def diagnosis_online_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prequential online SVM for the positive label."""
-    rows = case_training_rows(spark, data_dir, "positive")
-    return _online_result(spark, data_dir, rows, ["ord", "serial"], "positive",
+    rows, features = case_training_rows(spark, data_dir, "positive")
+    return _online_result(spark, data_dir, rows, ["ord", "serial"], "positive", features,
                           bucket_width=1 << 16)
 
 
 def death_online_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prequential online SVM for the deceased label."""
-    rows = case_training_rows(spark, data_dir, "deceased")
-    return _online_result(spark, data_dir, rows, ["ord", "serial"], "deceased",
+    rows, features = case_training_rows(spark, data_dir, "deceased")
+    return _online_result(spark, data_dir, rows, ["ord", "serial"], "deceased", features,
                           bucket_width=1 << 16)
 
 
 def outbreak_online_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prequential online SVM for the state-month outbreak label."""
     return _online_result(spark, data_dir, outbreak_training_rows(spark, data_dir),
-                          ["ord", "state"], "outbreak")
+                          ["ord", "state"], "outbreak", L.FRAME_FEATURES)
+
+
+def event_outbreak_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outbreak model on the features that surveillance events of any disease have."""
+    return _online_result(spark, data_dir,
+                          outbreak_training_rows(spark, data_dir, L.EVENT_FEATURES),
+                          ["ord", "state"], "outbreak_events", L.EVENT_FEATURES)
+
+
+ONLINE_MODELS = {"positive": diagnosis_online_svm, "deceased": death_online_svm,
+                 "outbreak": outbreak_online_svm, "outbreak_events": event_outbreak_svm}
+
+
+def stored_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The stored row of an online model; it is trained only if none is stored for the tables."""
+    path = f"{run_path(spark, f'online_svm/{name}', data_dir)}/model"
+
+    def train() -> DataFrame:
+        ONLINE_MODELS[name](spark, data_dir)
+        return spark.read.parquet(path)
+    return published_or_build(spark, path, train)
+
+
+def stored_weights(spark: SparkSession, data_dir: str, name: str) -> dict[str, float]:
+    """Intercept and weight per feature of a stored online model, for features as they are."""
+    row = stored_model(spark, data_dir, name).first()
+    features, mean, std, state = (json.loads(row[c]) for c in ("features", "mean", "std", "state"))
+    return V.raw_weights(features, mean, std, state)
+
+
+def online_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Averaged weights of the three online models after every block, with their changes."""
+    parts = []
+    for name in ("positive", "deceased", "outbreak"):
+        model = stored_model(spark, data_dir, name).first()
+        work = run_path(spark, f"online_svm/{name}", data_dir)
+        versions = V.model_versions(spark, work, json.loads(model["features"]), model["n"],
+                                    model["n_warm"])
+        parts.append(versions.select(F.lit(name).alias("model"), "*"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def outbreak_batch_svm(spark: SparkSession, data_dir: str, c: float = 0.1) -> DataFrame:

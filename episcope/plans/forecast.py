@@ -62,6 +62,12 @@ def forecast_job(spark: SparkSession, data_dir: str, hidden: int = 64, epochs: i
     return publish_table(forecasts, run_path(spark, "forecasts", data_dir))
 
 
+def published_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of the forecast run last published for ``data_dir``, trained when absent."""
+    return published_or_build(spark, run_path(spark, "forecast_run", data_dir),
+                              lambda: forecast_run(spark, data_dir))
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single-step test predictions of each disease's forecaster beside the actual counts.
 
@@ -69,9 +75,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     ``data_dir`` (trained when absent), so the back-test can be plotted beside
     the forecast; the disease's test MAE, RMSE and MAPE are repeated on each row.
     """
-    run = published_or_build(spark, run_path(spark, "forecast_run", data_dir),
-                             lambda: forecast_run(spark, data_dir))
-    return run.filter(F.col("kind") == "backtest").select(
+    return published_run(spark, data_dir).filter(F.col("kind") == "backtest").select(
         "disease", "date", "actual", "predicted", "mae", "rmse", "mape")
 
 

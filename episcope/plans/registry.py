@@ -9,7 +9,8 @@ from episcope.operators import linelist as L
 from episcope.operators import notify as N
 from episcope.operators import registry as G
 from episcope.operators import risk as R
-from episcope.plans.cases import DEFAULT_DISEASE, normalized_line_list, state_risk_ranking
+from episcope.plans.cases import (DEFAULT_DISEASE, case_triage, normalized_line_list,
+                                  state_risk_ranking, stored_weights)
 from episcope.session import log_path, run_path
 from episcope.sources import publish_once, publish_table, read_table
 
@@ -66,6 +67,36 @@ def monthly_trend(spark: SparkSession, data_dir: str, state=None, disease=None,
     return G.monthly_trend(surveillance_events(spark, data_dir), state, disease, years)
 
 
+def outbreak_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the outbreak risk ranking of the states for every disease with events.
+
+    All diseases are scored by one stored model, trained only when absent.
+    """
+    latest = R.latest_event_months(surveillance_events(spark, data_dir),
+                                   read_table(spark, data_dir, "states"))
+    ranked = R.rank_risk(latest, None, stored_weights(spark, data_dir, "outbreak_events"), ("month",))
+    return publish_table(
+        ranked.select("disease", "state", "month", "recent", "margin", "pct", "level", "confidence",
+                      "arrow", "action"), run_path(spark, "outbreak_monitor", data_dir))
+
+
+def case_intake(spark: SparkSession, data_dir: str, submissions: DataFrame) -> DataFrame:
+    """Publish the case rows of submitted forms, with ids and the stored diagnosis model's prediction.
+
+    The model is that of the line list in ``data_dir``, trained only when absent.
+    """
+    cases = G.take_in(submissions, read_table(spark, data_dir, "states"),
+                      stored_weights(spark, data_dir, "positive"))
+    return publish_table(cases, run_path(spark, "case_intake", data_dir))
+
+
+def triage_lab_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often triaged cases turn out PCR-positive, per disease and risk level."""
+    diseases = read_table(spark, data_dir, "case_registrations").select("case_id", "disease")
+    triaged = case_triage(spark, data_dir).join(diseases.dropDuplicates(["case_id"]), "case_id")
+    return G.lab_agreement(triaged, read_table(spark, data_dir, "case_records"))
+
+
 def overview_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline counts of the case dashboard."""
     norm = normalized_line_list(spark, data_dir)

@@ -12,8 +12,8 @@ from episcope.operators import features as Fe
 from episcope.operators import national as N
 from episcope.operators import panel as P
 from episcope.operators import weather as Wx
-from episcope.session import run_path
-from episcope.sources import publish_table, read_table
+from episcope.session import log_path, run_path
+from episcope.sources import publish_table, read_disease_csvs, read_table
 
 DEFAULT_DISEASE = "lassa_fever"
 
@@ -63,6 +63,23 @@ def burden_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.burden_summary(state_panel(spark, data_dir))
 
 
+def import_disease_csvs(spark: SparkSession, data_dir: str, files: dict[str, str]) -> DataFrame:
+    """Load one CSV file of weekly counts per disease into one table, replacing it.
+
+    ``files`` maps disease to path.  Diseases whose file is missing are skipped
+    and listed in the table ``missing_csv_files`` beside the result.
+    """
+    rows, missing = read_disease_csvs(spark, files)
+    report = spark.createDataFrame([(d, files[d]) for d in missing], "disease string, path string")
+    publish_table(report, log_path(spark, "missing_csv_files", data_dir))
+    return publish_table(rows, log_path(spark, "imported_weekly_counts", data_dir))
+
+
+def weekly_situation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National situation report per disease and week."""
+    return P.situation_report(state_panel(spark, data_dir))
+
+
 def seasonality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative seasonal profile per disease."""
     return P.seasonality_profile(state_panel(spark, data_dir))

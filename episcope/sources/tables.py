@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from episcope.functions import strict_iso_date
 from episcope.sources.schemas import SCHEMAS
 from episcope.sources.sinks import path_exists
 
@@ -19,22 +20,37 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_location(data_dir, name))
 
 
-def read_disease_csvs(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+#: Stands for an unquoted empty field while a CSV file is parsed; U+FFFF is in no text.
+NO_VALUE = "\uffff"
+
+
+def read_disease_csvs(spark: SparkSession, files: dict[str, str]) -> tuple[DataFrame, list[str]]:
     """Weekly counts from one CSV file (or folder of files) per disease, given as disease -> path.
 
-    Columns are found by their header, in any order; a column that a file lacks
-    is null.  Diseases whose file is missing are skipped.
+    Comes with the diseases whose file is missing, which are skipped.  Columns
+    are found by their header, in any order; a column that a file lacks is
+    null.  Text is kept as it is written: only an unquoted empty field is null,
+    a quoted one is empty text, and a quote inside a text is doubled.  ``date``
+    is null unless it is a calendar date written yyyy-mm-dd.
     """
     schema = SCHEMAS["weekly_counts"]
-    rows = spark.createDataFrame([], schema)
+    rows, missing = None, []
     for disease, path in files.items():
         if not path_exists(spark, path):
+            missing.append(disease)
             continue
-        read = spark.read.option("header", True).csv(path)
-        columns = [(F.col(f.name) if f.name in read.columns else F.lit(None)).try_cast(f.dataType)
+        read = spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"', lineSep="\n",
+                              nullValue=NO_VALUE, emptyValue="", enforceSchema=False,
+                              maxCharsPerColumn=-1)
+        text = lambda name: F.col(name) if name in read.columns else F.lit(None).cast("string")
+        columns = [(strict_iso_date(text("date")) if f.name == "date" else text(f.name).try_cast(f.dataType))
                    .alias(f.name) for f in schema if f.name != "disease"]
-        rows = rows.unionByName(read.select(F.lit(disease).alias("disease"), *columns))
-    return rows
+        found = read.select(F.lit(disease).alias("disease"), *columns)
+        rows = found if rows is None else rows.unionByName(found)
+    if rows is None:
+        empty = spark.createDataFrame([], schema)
+        rows = empty.withColumn("date", F.col("date").cast("date"))
+    return rows, missing
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,

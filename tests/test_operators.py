@@ -69,10 +69,22 @@ def test_a_signal_is_logged_once_a_month(spark):
 def test_disease_csvs_are_read_by_header_and_missing_files_skipped(spark, tmp_path):
     (tmp_path / "mpox.csv").write_text("state,date,week,confirmed\nA,2024-01-01,1,3\nB,2024-01-08,x,\n")
     files = {"mpox": f"{tmp_path}/mpox.csv", "cholera": f"{tmp_path}/cholera.csv"}
-    rows = read_disease_csvs(spark, files)
+    rows, missing = read_disease_csvs(spark, files)
     found = rows.orderBy("date").select("disease", "date", "state", "week", "confirmed", "deaths").collect()
-    assert [tuple(r) for r in found] == [("mpox", "2024-01-01", "A", 1, 3, None), ("mpox", "2024-01-08", "B", None, None, None)]
-    assert read_disease_csvs(spark, {}).count() == 0
+    assert [tuple(r) for r in found] == [("mpox", dt.date(2024, 1, 1), "A", 1, 3, None), ("mpox", dt.date(2024, 1, 8), "B", None, None, None)]
+    assert missing == ["cholera"]
+    assert read_disease_csvs(spark, {})[0].count() == 0
+
+
+def test_disease_csvs_keep_their_text(spark, tmp_path):
+    texts = ['a "quoted" name', 'ends in "quotes" and \\', "two\nlines", "two\r\nlines", " padded ", "", "a,b", "007", "é中", "\\", "null", None]
+    quoted = lambda t: "" if t is None else '"' + t.replace('"', '""') + '"'
+    body = "".join(f"{quoted(t)},{i},2024-02-30\n" for i, t in enumerate(texts))
+    (tmp_path / "mpox.csv").write_bytes(("lga,confirmed,date\n" + body).encode())
+    rows, _ = read_disease_csvs(spark, {"mpox": f"{tmp_path}/mpox.csv"})
+    found = rows.orderBy("confirmed").collect()
+    assert [r.lga for r in found] == texts
+    assert {r.date for r in found} == {None}
 
 
 def test_daily_to_weekly_clips_after_summing(spark):
