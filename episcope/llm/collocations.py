@@ -58,10 +58,19 @@ def merged(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """The different columns of `rows` in order, with their counts added up."""
     if not rows.shape[1]:
         return rows, counts
-    order = np.lexsort(rows[::-1])
-    rows, counts = rows[:, order], counts[order]
-    starts = np.flatnonzero(np.append(True, (rows[:, 1:] != rows[:, :-1]).any(0)))
-    return rows[:, starts], np.add.reduceat(counts, starts)
+    # As many rows as fit in 64 bits are one key to sort by.
+    bits = max(int(rows.max()).bit_length(), 1)
+    keys = []
+    for first in range(0, len(rows), 64 // bits):
+        key = np.zeros(rows.shape[1], np.uint64)
+        for row in rows[first : first + 64 // bits]:
+            key = (key << np.uint64(bits)) | row
+        keys.append(key)
+    order = np.lexsort(keys[::-1])
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([np.diff(key[order]) != 0 for key in keys], axis=0)
+    starts = np.flatnonzero(new)
+    return rows[:, order[starts]], np.add.reduceat(counts[order], starts)
 
 
 def suffixes(word: np.ndarray, lang: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
