@@ -3,11 +3,13 @@
 A text becomes units that no vocabulary piece can span (a run of spaces with the word after it, or a line
 break). The new units of a batch lie in one flat symbol array. In every round each unit merges the
 adjacent pair of the lowest rank that it holds; a unit without a mergeable pair is done, and its surviving
-symbols are its tokens. Counts of finished units are remembered, so a frequent word is merged once a task.
+symbols are its tokens. Counts of finished units are remembered, so a frequent word is merged once a task. A unit of
+thousands of characters, as unbroken data, would take a round for nearly every pair: it merges by a queue of its pairs.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 from functools import lru_cache
 
@@ -20,6 +22,7 @@ from episcope.llm.text import map_texts, tokenizer_file
 SPACE_MARK = "▁"
 UNIT = re.compile(f"\n|{SPACE_MARK}*[^{SPACE_MARK}\n]+|{SPACE_MARK}+")
 NEVER = np.int32(2**31 - 1)
+LONG = 2000
 
 
 class PieceCounter:
@@ -55,6 +58,7 @@ class PieceCounter:
         keys = np.fromiter(pairs, np.int64, len(pairs))
         at = np.argsort(keys)
         self.pair_keys, self.pair_ranks = keys[at], np.fromiter(pairs.values(), np.int32, len(pairs))[at]
+        self.pairs = pairs
         self.known: dict[str, int] = {}
         self.remembered = remembered
 
@@ -63,13 +67,44 @@ class PieceCounter:
         at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
         return np.where(self.pair_keys[at] == key, self.pair_ranks[at], NEVER)
 
+    def _spelled(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The symbol of each character, and how many tokens more than one it has if it is outside the vocabulary."""
+        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        symbols = self.symbol[points]
+        # A character outside the vocabulary is spelled in its UTF-8 bytes.
+        return symbols, np.where(symbols < 0, (points > 0x7F).astype(np.int64) + (points > 0x7FF) + (points > 0xFFFF), 0)
+
+    def merge_long(self, unit: str) -> int:
+        """Number of tokens of one unit, in a time that hardly grows faster than its length."""
+        spelled, extra = self._spelled(unit)
+        ranks = self._ranks(spelled[:-1], spelled[1:])
+        at = np.flatnonzero(ranks != NEVER)
+        symbols = spelled.tolist()
+        queue = [(r, i, symbols[i], symbols[i + 1]) for r, i in zip(ranks[at].tolist(), at.tolist(), strict=True)]
+        heapq.heapify(queue)
+        after, before, left = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1)), len(symbols)
+        symbols.append(None)  # what follows the last symbol
+        while queue:
+            rank, i, one, two = heapq.heappop(queue)
+            j = after[i]
+            if symbols[i] != one or symbols[j] != two:
+                continue  # one of them was merged before
+            symbols[i], symbols[j] = rank, None
+            after[i] = k = after[j]
+            if k < len(before):
+                before[k] = i
+            left -= 1
+            for a, b in ((before[i], i), (i, k)):
+                if a >= 0 and symbols[b] is not None and symbols[a] >= 0 and symbols[b] >= 0:
+                    found = self.pairs.get(symbols[a] * self.size + symbols[b])
+                    if found is not None:
+                        heapq.heappush(queue, (found, a, symbols[a], symbols[b]))
+        return left + int(extra.sum())
+
     def merge(self, units: list[str]) -> np.ndarray:
         """Number of tokens of each unit (none may be empty)."""
-        points = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)
+        symbols, extra = self._spelled("".join(units))
         lengths = np.fromiter(map(len, units), np.int64, len(units))
-        symbols = self.symbol[points]
-        # A character outside the vocabulary is spelled in its UTF-8 bytes.
-        extra = np.where(symbols < 0, (points > 0x7F).astype(np.int64) + (points > 0x7FF) + (points > 0xFFFF), 0)
         tokens = np.add.reduceat(extra, np.cumsum(lengths) - lengths)
         live = np.arange(len(units))
         last = np.zeros(len(symbols), bool)
@@ -112,10 +147,10 @@ class PieceCounter:
         if len(self.known) > self.remembered:
             self.known.clear()
         known = self.known
-        new = list({u for units in split for u in units if u not in known})
+        new = list({u for units in split for u in units if len(u) <= LONG and u not in known})
         if new:
             known.update(zip(new, self.merge(new).tolist(), strict=True))
-        return [sum(map(known.__getitem__, units)) for units in split]
+        return [sum(known[u] if len(u) <= LONG else self.merge_long(u) for u in units) for units in split]
 
 
 @lru_cache(maxsize=1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -26,6 +27,18 @@ def test_token_counts_equal_the_library():
     assert piece_counter(path).count(texts) == [len(ids) for ids in library.encode(texts)]
 
 
+def test_long_unbroken_words_equal_the_library():
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rng = random.Random(2)
+    texts = ["z" * 300_000, "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFG0123456789+/", k=300_000)), "ab" * 5000 + "中𐍈é" * 2000, "=-" * 4000, "the" * 3000]
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    began = time.monotonic()
+    assert piece_counter(path).count(texts) == [len(ids) for ids in library.encode(texts)]
+    assert time.monotonic() - began < 60
+
+
 def test_token_count_rows(docs, no_docs, rows):
     found = token_counts(docs, limit=500).collect()
     assert len(found) == len(rows)
