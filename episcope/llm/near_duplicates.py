@@ -1,12 +1,13 @@
 """Classes of documents whose multisets of five-word runs overlap by 0.8 or more.
 
-Equal texts are one node from the start. The others meet in buckets of equal BagMinHash bands, and a bucket of
-more than a few compares its texts with one of them, its leader, instead of with each other. The leader is the text that meets the most
-others in all buckets: of edited copies that is the one they were made from, which is closer to them than they are to each
-other. Texts that both match the leader are in one class. Two others that match each other share a run of words that the
-leader lacks, as otherwise the leader would match too, unless it is longer than they are and only just misses. The texts
-of a leader that share such a run form a bucket in turn, until no bucket has a text left to compare. Texts filled in from one template, whose common
-part says nothing, thus meet in what else they share. Classes are the connected components of the verified links.
+Equal texts are one node from the start. The others meet in buckets of equal BagMinHash bands, and a bucket of more
+than a few compares its texts with one of them, its leader, instead of with each other. The leader is the text that
+meets the most others in all buckets: of edited copies that is the one they were made from, which is closer to them
+than they are to each other. Texts that both match the leader are in one class. Two others that match each other share
+a run of words that the leader lacks, as otherwise the leader would match too, unless it is longer than they are and
+only just misses. The texts of a leader that share such a run form a bucket in turn, until no bucket has a text left
+to compare. Texts filled in from one template, whose common part says nothing, thus meet in what else they share.
+Classes are the connected components of the verified links.
 """
 
 from __future__ import annotations
