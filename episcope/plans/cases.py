@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,14 +74,8 @@ def case_label_rows(spark: SparkSession, data_dir: str, target: str) -> DataFram
     return norm.filter(F.col("outcome_known") == 1)
 
 
-def case_training_rows(spark: SparkSession, data_dir: str,
-                       target: str) -> tuple[DataFrame, list[str]]:
-    """(serial, x, ord, label) rows of the diagnosis ('positive') or outcome ('deceased') model.
-
-    Comes with the names of the features in ``x``.
-    """
-    feats = L.case_features(case_label_rows(spark, data_dir, target), keep=("ord", target))
-    zones = _zones(feats)
+def case_vector(zones: list[str]) -> tuple[Column, list[str]]:
+    """The features of a case as one array, with one flag per zone, and their names."""
     x = F.concat(
         F.col("symptom_flags").cast("array<double>"),
         F.array(F.col("n_symptoms").cast("double"), F.col("n_hemorrhagic").cast("double")),
@@ -93,6 +87,17 @@ def case_training_rows(spark: SparkSession, data_dir: str,
     names = [*L.LINE_LIST_SYMPTOMS, "n_symptoms", "n_hemorrhagic", *L.EXPOSURE_COLUMNS, "age_ord",
              "sex_f", "urban", "hotspot", *([f"zone_{z}" for z in zones] or ["zone_"]),
              "month_sin", "month_cos"]
+    return x, names
+
+
+def case_training_rows(spark: SparkSession, data_dir: str,
+                       target: str) -> tuple[DataFrame, list[str]]:
+    """(serial, x, ord, label) rows of the diagnosis ('positive') or outcome ('deceased') model.
+
+    Comes with the names of the features in ``x``.
+    """
+    feats = L.case_features(case_label_rows(spark, data_dir, target), keep=("ord", target))
+    x, names = case_vector(_zones(feats))
     return feats.select("serial", x.alias("x"), "ord", F.col(target).alias("label")), names
 
 

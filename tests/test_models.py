@@ -84,8 +84,7 @@ def test_online_svm_learns_a_separable_label(spark, tmp_path):
         x = [rnd.gauss(2.0 if y else -2.0, 1.0), rnd.gauss(0, 1)]
         rows.append((i // 50, i, x, y))
     df = spark.createDataFrame(rows, "ord int, serial int, x array<double>, label int")
-    scored, summary = V.online_svm(df, "x", "label", ["ord", "serial"], str(tmp_path / "svm"),
-                                   chunk_rows=400)
+    scored, summary = V.online_svm(df, "x", "label", ["ord", "serial"], str(tmp_path / "svm"))
     assert summary["n_warm"] == 225 and summary["n_scored"] == 1275
     from episcope.operators.metrics import roc_auc
     auc = roc_auc(scored, by=None, score="margin", label="label").first()["auc"]
