@@ -199,3 +199,27 @@ def lab_agreement(triaged: DataFrame, records: DataFrame) -> DataFrame:
         F.count("*").alias("cases"), F.count("lab_positive").alias("tested"),
         F.count_if("lab_positive").alias("lab_positive"))
     return counted.withColumn("positivity", F.col("lab_positive") / F.nullif("tested", F.lit(0)))
+
+
+def reconcile_stores(registrations: DataFrame, records: DataFrame, events: DataFrame) -> DataFrame:
+    """Whether the registry, the document store and the distinct valid stream events agree on each case.
+
+    ``status`` is the first that applies: 'unregistered', 'unpublished' (no
+    event), 'mismatch' (an event names another place, disease or date than the
+    registration, or the registration has no date) or 'complete'.
+    """
+    facts = lambda date: F.struct("state", "lga", "disease", date.alias("report_date"))
+    registered = registrations.dropDuplicates(["case_id"]).select(
+        "case_id", facts(F.col("report_date").cast("string")).alias("facts"))
+    # All events agree with the registration if the least and the greatest do.
+    told = events.groupBy("case_id").agg(F.count("*").alias("events"), F.min(facts(F.col("report_date"))).alias("least"),
+                                         F.max(facts(F.col("report_date"))).alias("greatest"))
+    stored = records.select("case_id").distinct().withColumn("has_record", F.lit(True))
+    cases = registered.join(told, "case_id", "full_outer").join(stored, "case_id", "full_outer")
+    agree = (F.col("facts.report_date").isNotNull() & F.col("facts").eqNullSafe(F.col("least"))
+             & F.col("facts").eqNullSafe(F.col("greatest")))
+    status = (F.when(F.col("facts").isNull(), "unregistered").when(F.col("events").isNull(), "unpublished")
+              .when(agree, "complete").otherwise("mismatch"))
+    return cases.select("case_id", F.col("facts").isNotNull().alias("registered"),
+                        F.coalesce("has_record", F.lit(False)).alias("has_record"),
+                        F.coalesce("events", F.lit(0)).cast("long").alias("events"), status.alias("status"))

@@ -13,6 +13,7 @@ from episcope.plans.cases import (DEFAULT_DISEASE, case_triage, normalized_line_
                                   state_risk_ranking, stored_weights)
 from episcope.session import log_path, run_path
 from episcope.sources import publish_once, publish_table, read_table
+from episcope.streaming.case_stream import valid_events
 
 
 def registered_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +98,13 @@ def triage_lab_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.lab_agreement(triaged, read_table(spark, data_dir, "case_records"))
 
 
+def case_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State of every case across the registry, the document store and the case stream."""
+    return G.reconcile_stores(read_table(spark, data_dir, "case_registrations"),
+                              read_table(spark, data_dir, "case_records"),
+                              valid_events(read_table(spark, data_dir, "case_events")))
+
+
 def overview_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline counts of the case dashboard."""
     norm = normalized_line_list(spark, data_dir)

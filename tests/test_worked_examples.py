@@ -210,3 +210,23 @@ def test_case_records_and_outgoing_events(spark):
     cases = spark.createDataFrame([("C1", dt.datetime(2024, 1, 1, 5, 6, 7, 80), "A", "l", "mpox", dt.date(2024, 1, 1), ['a "b"', "é"])], "case_id string, created_at timestamp, state string, lga string, disease string, report_date date, symptoms array<string>")
     event = registry.outgoing_events(cases, spark.createDataFrame([("C1", "HIGH")], "case_id string, risk_level string")).first()
     assert tuple(event) == ("C1", "2024-01-01T05:06:07.000080", "A", "l", "mpox", "HIGH", "2024-01-01", '["a \\"b\\"", "é"]')
+
+
+def test_stores_are_reconciled_case_by_case(spark):
+    """Made-up cases: one agrees, one has a later event of another area, one has no date, three lack a store."""
+    day = dt.date(2024, 1, 2)
+    registrations = spark.createDataFrame(
+        [("C-1", "A", "A-1", "mpox", day), ("C-1", "A", "A-1", "mpox", day), ("C-2", "A", "A-1", "mpox", day),
+         ("C-3", "A", "A-1", "mpox", None), ("C-4", "A", "A-1", "mpox", day)],
+        "case_id string, state string, lga string, disease string, report_date date")
+    events = spark.createDataFrame(
+        [("C-1", "A", "A-1", "mpox", "2024-01-02"), ("C-2", "A", "A-1", "mpox", "2024-01-02"),
+         ("C-2", "A", "A-2", "mpox", "2024-01-02"), ("C-3", "A", "A-1", "mpox", "2024-01-02"),
+         ("C-5", "A", "A-1", "mpox", "2024-01-02")],
+        "case_id string, state string, lga string, disease string, report_date string")
+    records = spark.createDataFrame([("C-1",), ("C-1",), ("C-6",)], "case_id string")
+    found = {r.case_id: tuple(r)[1:] for r in registry.reconcile_stores(registrations, records, events).collect()}
+    assert found == {
+        "C-1": (True, True, 1, "complete"), "C-2": (True, False, 2, "mismatch"), "C-3": (True, False, 1, "mismatch"),
+        "C-4": (True, False, 0, "unpublished"), "C-5": (False, False, 1, "unregistered"),
+        "C-6": (False, True, 0, "unregistered")}
