@@ -30,7 +30,7 @@ def plain_versions(x, y, n_warm, block, segment_blocks, alpha=1e-4):
         return [n / (2 * (n - ones)), n / (2 * ones)]
 
     w, seen = np.zeros(x.shape[1]), 0
-    for _ in range(5):
+    for _ in range(O.WARM_PASSES):
         last = []
         for lo in range(0, n_warm, block):
             w = step(w, lo, lo + block, seen, costs_of(n_warm))
@@ -45,7 +45,7 @@ def plain_versions(x, y, n_warm, block, segment_blocks, alpha=1e-4):
             if (k - first) % segment_blocks == 0:
                 w = start
             lo = n_warm + k * block
-            w = step(w, lo, lo + block, 4 * n_warm + lo, costs)
+            w = step(w, lo, lo + block, (O.WARM_PASSES - 1) * n_warm + lo, costs)
             total = total + w
             versions.append(total / (warm + k + 1))
         first = end
