@@ -3,7 +3,7 @@
 Equal texts are one node from the start. The others meet in buckets of equal BagMinHash bands, and a bucket of more
 than a few compares its texts with one of them, its leader, instead of with each other. The leader is the text that
 meets the most others in all buckets: of edited copies that is the one they were made from, which is closer to them
-than they are to each other. Texts that both match the leader are in one class. Two others that match each other share
+than they are to each other. Texts that both match the leader are in one class, and texts of one class need no comparison. Two others that match each other share
 a run of words that the leader lacks, as otherwise the leader would match too, unless it is longer than they are and
 only just misses. The texts of a leader that share such a run form a bucket in turn, until no bucket has a text left
 to compare. Texts filled in from one template, whose common part says nothing, thus meet in what else they share.
@@ -27,7 +27,7 @@ from episcope.llm.storage import new_folder, saved
 from episcope.llm.text import map_texts
 
 COMPONENTS, BAND, BANDS = 64, 4, 16
-#: Buckets of so many texts compare each with each, larger ones with a leader.
+#: Buckets with fewer texts outside their largest class compare these with each other text, larger ones all with a leader.
 SMALL = 32
 RESULT = "node long, leader long, led boolean, meetings long, length int, overlap double, beyond array<int>, spare int"
 
@@ -85,15 +85,29 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
 
 
 def to_compare(members: DataFrame) -> DataFrame:
-    """Pairs of `node` and `leader` in buckets with an open member; `led` if it is the leader of a large bucket."""
-    first = F.min(F.struct((-F.col("meetings")).alias("order"), "length", "node"))["node"]
-    buckets = members.groupBy("bucket").agg(first.alias("leader"), F.min("length").alias("shortest"), F.count("*").alias("size"), F.max("open").alias("any_open"))
-    members = members.join(buckets.filter("size > 1 and any_open").drop("any_open"), "bucket")
-    large = members.filter((F.col("size") > SMALL) & (F.col("node") != F.col("leader"))).select("node", "leader", "meetings", "shortest", F.lit(True).alias("led"))
-    few = members.filter(F.col("size") <= SMALL)
-    others = few.select("bucket", F.col("node").alias("other"), F.col("open").alias("other_open"))
-    small = few.drop("leader").join(others, "bucket").filter("node > other and (open or other_open)")
-    small = small.select("node", F.col("other").alias("leader"), "meetings", "shortest", F.lit(False).alias("led"))
+    """Pairs of `node` and `leader` in buckets whose texts have more than one `root`; `led` if it is the leader of a large bucket.
+
+    The texts outside the largest class of a bucket are compared with all others if they are few, as many of one class
+    need no comparison with each other. Otherwise the bucket is large.
+    """
+    first = F.struct((-F.col("meetings")).alias("order"), "length", "node")
+    classes = members.groupBy("bucket", "root").agg(F.min(first).alias("first"), F.min("length").alias("shortest"), F.count("*").alias("size"))
+    buckets = classes.groupBy("bucket").agg(
+        F.min("first")["node"].alias("leader"), F.min("shortest").alias("shortest"), F.sum("size").alias("size"), F.max(F.struct("size", "root")).alias("most")
+    )
+    buckets = buckets.filter("size > most.size").select("bucket", "leader", "shortest", F.col("most.root").alias("main"), (F.col("size") - F.col("most.size") >= SMALL).alias("large"))
+    members = members.join(buckets, "bucket")
+    large = members.filter(F.col("large") & (F.col("node") != F.col("leader"))).select("node", "leader", "meetings", "shortest", F.lit(True).alias("led"))
+    few = members.filter(~F.col("large")).drop("leader")
+    others = few.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "root", "meetings")])
+    small = few.filter("root != main").join(others, "bucket").filter("root != other_root and (other_root = main or node > other_node)")
+    small = small.select(
+        F.greatest("node", "other_node").alias("node"),
+        F.least("node", "other_node").alias("leader"),
+        F.when(F.col("node") > F.col("other_node"), F.col("meetings")).otherwise(F.col("other_meetings")).alias("meetings"),
+        "shortest",
+        F.lit(False).alias("led"),
+    )
     return large.union(small).groupBy("node", "leader").agg(F.max("led").alias("led"), F.first("meetings").alias("meetings"), F.min("shortest").alias("shortest"))
 
 
@@ -103,30 +117,32 @@ def around_leaders(results: DataFrame) -> DataFrame:
     Both lack no more than `spare` - 1 of their elements beyond the leader in common, so they meet in the first `spare`
     of each, in any order. The order is by how many texts of the leader have an element, so that what all share comes last.
     """
-    own = ["leader", "node", "meetings", "length", "open", "spare"]
+    own = ["leader", "node", "meetings", "length", "root", "spare"]
     elements = results.select(*own, F.size("beyond").alias("size"), F.explode("beyond").alias("element"))
     common = elements.groupBy("leader", "element").agg(F.count("*").alias("holders")).filter("holders > 1")
     held = elements.join(common, ["leader", "element"]).groupBy(*own, "size").agg(F.sort_array(F.collect_list(F.struct("holders", "element"))).alias("held"))
     # Elements of no other text come first.
     first = F.expr("slice(held, 1, greatest(spare - (size - size(held)), 0))")
-    return held.select("node", "meetings", "length", "open", "leader", F.explode(first).alias("key")).select(
-        "node", "meetings", "length", "open", F.xxhash64("leader", "key.element").alias("bucket")
+    return held.select("node", "meetings", "length", "root", "leader", F.explode(first).alias("key")).select(
+        "node", "meetings", "length", "root", F.xxhash64("leader", "key.element").alias("bucket")
     )
 
 
 def compared(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The overlaps of all pairs that need a comparison."""
+    """The pairs of `node` and `leader` that are similar enough, of all that need a comparison to find the classes."""
     spark, folder = texts.sparkSession, new_folder(texts.sparkSession, "overlaps")
     pairs = saved(to_compare(members), "pairs")
     for turn in count():
         verified(pairs, texts, similarity).write.parquet(f"{folder}/turn={turn}")
         # One table of all turns: a union of many would be planned branch by branch.
-        results = spark.read.schema(f"{RESULT}, turn int").parquet(folder).withColumn("open", F.col("overlap") < similarity)
+        results = spark.read.schema(f"{RESULT}, turn int").parquet(folder)
+        links = results.filter(F.col("overlap") >= similarity).select("node", "leader")
         if pairs.filter("led").isEmpty():
-            return results
-        # Only the texts of leaders with new ones can meet anew, and only those with an open one matter.
-        led = results.filter("led")
-        leaders = led.groupBy("leader").agg(F.max("turn").alias("turn"), F.max("open").alias("open")).filter((F.col("turn") == turn) & F.col("open"))
+            return links
+        # Only the texts of leaders with new ones can meet anew, and only those of different classes so far matter.
+        roots = components(links.select(F.col("node").alias("a"), F.col("leader").alias("b")))
+        led = results.filter("led").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        leaders = led.groupBy("leader").agg(F.max("turn").alias("turn"), (F.min("root") < F.max("root")).alias("apart")).filter((F.col("turn") == turn) & F.col("apart"))
         members = around_leaders(led.join(leaders.select("leader"), "leader", "left_semi"))
         pairs = saved(to_compare(members).join(results.select("node", "leader"), ["node", "leader"], "left_anti"), "pairs")
 
@@ -156,7 +172,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         .dropDuplicates(["node"]),
         "candidates",
     )
-    links = compared(shared.drop("size").join(meetings, "node").withColumn("open", F.lit(True)), texts, similarity).filter(F.col("overlap") >= similarity)
+    links = compared(shared.drop("size").join(meetings, "node").withColumn("root", F.col("node")), texts, similarity)
     roots = components(links.select(F.col("node").alias("a"), F.col("leader").alias("b")))
     rooted = saved(nodes.select("node", "fingerprint", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "classes")
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))

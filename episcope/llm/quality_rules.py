@@ -113,13 +113,14 @@ def quality_rules(
         characters = F.length(F.array_join(words, "")).cast("long")
         return F.struct(F.size(words).cast("long").alias("n"), characters.alias("characters"), repeated_words(words).alias("repeated"))
 
-    measured = docs.select(
-        F.struct(*docs.columns).alias("row"),
+    measures = F.struct(
         let(words, counted).alias("counts"),
         judged_lines.alias("lines"),
         occurrences(text, SYMBOLS).cast("long").alias("n_symbols"),
         let(F.transform(lines, lambda s: s["raw"]), lambda s: F.size(s) - F.size(F.array_distinct(s))).cast("long").alias("n_dup_lines"),
     )
+    # A filter by what follows from the measures stays above the inlining, so that they are taken once and not twice.
+    measured = docs.select(F.struct(*docs.columns).alias("row"), measures.alias("measures")).select("row", F.inline(F.array("measures")))
     n_words, repeated = F.col("counts.n"), F.col("counts.repeated")
     failed = (n_words < min_words) | (100 * repeated > max_repeated_percent * n_words)
     share = F.coalesce(F.try_divide(lost, total), F.lit(0.0))

@@ -109,3 +109,9 @@ def test_toxicity_scores_on_held_out_documents(spark, no_docs):
     assert len(found) == 402 and all(0 <= r.score <= 1 for r in found) and accuracy(found, 1) > 0.95
     assert Counter(r.score for r in toxicity_scores(docs, labels.limit(0)).collect()) == {0.0: 400}
     assert toxicity_scores(no_docs, labels).collect() == []
+
+
+def test_a_filter_by_the_verdict_takes_the_measures_once(docs):
+    kept = quality_rules(docs).filter("kept").select("doc_id", "clean_text")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("all rights reserved") == 1

@@ -12,7 +12,7 @@ import corpus_pipeline
 from episcope.llm.bag_minhash import overlap, signatures
 from episcope.llm.components import components
 from episcope.llm.decontamination import benchmark_leaks
-from episcope.llm.near_duplicates import near_duplicates, without_near_duplicates
+from episcope.llm.near_duplicates import near_duplicates, to_compare, without_near_duplicates
 
 from .conftest import SCHEMA, article
 
@@ -75,6 +75,14 @@ def test_near_duplicates_within_a_family_of_one_template(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: i - (i >= 2000 and i % 2) for i in range(3000)}
 
 
+def test_few_texts_outside_a_large_class_meet_it_without_a_leader(spark):
+    """Texts 0 to 999 are of one class already, the others of none."""
+    members = [(i, 0 if i < 1000 else i, 5, 100, 7) for i in range(1003)] + [(i, 0, 5, 100, 8) for i in range(1000)]
+    pairs = to_compare(spark.createDataFrame(members, "node long, root long, meetings long, length int, bucket long")).collect()
+    assert sorted((r.node, r.leader) for r in pairs) == [(i, j) for i in range(1000, 1003) for j in range(i)]
+    assert not any(r.led for r in pairs)
+
+
 def test_leaks_are_found_in_any_order(spark, docs, no_docs):
     rng = random.Random(6)
     items = [article(rng, 3) for _ in range(8)]
