@@ -256,3 +256,31 @@ def test_per_group_folds_groups_when_partitions_are_capped(spark):
     assert spread.rdd.getNumPartitions() == 3
     sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
     assert sorted(sizes) == [3, 3, 4]
+
+
+def test_flags_of_answers_give_the_same_features(spark):
+    from episcope.operators import linelist as L
+    from episcope.sources.schemas import SCHEMAS
+    columns = [f.name for f in SCHEMAS["line_list"]]
+    known = {"date_report_years": "2020", "fever_new": " yes ", "blood_urine": "YES", "nose_bleeding": "No",
+             "burial_of_case": "\tYes"}
+    rows = spark.createDataFrame([(i, *[known.get(c) for c in columns[1:]]) for i in (1, 1, 2)], SCHEMAS["line_list"])
+    states = spark.createDataFrame([("Edo", "South South", 6.5, 5.9, True)], SCHEMAS["states"])
+    found = L.case_features(L.normalize_line_list(L.with_flags(rows), states)).collect()
+    assert sorted(found) == sorted(L.case_features(L.normalize_line_list(rows, states)).collect())
+    assert [(r.serial, r.n_symptoms, r.n_hemorrhagic, r.exposure_flags) for r in sorted(found)] == [
+        (1, 2, 1, [0, 1, 0, 0]), (2, 2, 1, [0, 1, 0, 0])]
+
+
+def test_models_of_cases_learn_from_features_stored_once(spark, tmp_path):
+    from episcope.plans import cases
+    from episcope.sources.schemas import SCHEMAS
+    columns = [f.name for f in SCHEMAS["line_list"]]
+    known = {"date_report_years": "2020", "case_classification_recode": "positive", "outcome_case": "Recovered"}
+    rows = [(i, *[known.get(c) for c in columns[1:]]) for i in range(3)]
+    spark.createDataFrame(rows, SCHEMAS["line_list"]).write.parquet(f"{tmp_path}/line_list.parquet")
+    spark.createDataFrame([("Edo", "South South", 6.5, 5.9, True)], SCHEMAS["states"]).write.parquet(f"{tmp_path}/states.parquet")
+    for target in ("positive", "deceased"):
+        training, _ = cases.case_training_rows(spark, str(tmp_path), target)
+        assert training.count() == 3
+        assert all("case_features" in f and "line_list" not in f for f in training.inputFiles())
