@@ -20,7 +20,7 @@ from episcope.operators.online_learner import OnlineLearner
 from episcope.operators.svm import global_positions
 from episcope.plans.cases import case_vector
 from episcope.session import checkpoint_path, source_tag, table_path
-from episcope.sources import read_table
+from episcope.sources import publish_table, read_table
 from episcope.sources.sinks import path_exists
 from episcope.sources.tables import stream_table
 
@@ -50,11 +50,13 @@ def _learning_sink(spark: SparkSession, data_dir: str, base: str) -> Callable[[D
         known, last_serial = before(batch_id)
         # A copy of a case may follow it in the next batch.
         fresh = batch if last_serial is None else batch.filter(F.col("serial") > last_serial)
-        labelled = L.normalize_line_list(fresh, states).filter("case_classification_recode is not null")
-        cases = L.case_features(labelled, keep=("positive",)).select(
-            "serial", x.alias("x"), F.col("positive").alias("label"), F.floor(F.col("serial") / 65536).alias("span"))
-        numbered = global_positions(cases, ["span", "serial"]).withColumn("position", F.col("position") + known)
+        labelled = L.normalize_line_list(L.with_flags(fresh), states).filter("case_classification_recode is not null")
         folder = f"batch={batch_id}"
+        # Numbering reads the cases twice, so their features are stored first.
+        cases = publish_table(L.case_features(labelled, keep=("positive",)).select(
+            "serial", x.alias("x"), F.col("positive").alias("label"), F.floor(F.col("serial") / 65536).alias("span")),
+            f"{base}/cases/{folder}")
+        numbered = global_positions(cases, ["span", "serial"]).withColumn("position", F.col("position") + known)
         numbered.select("serial", "position", "x", "label").write.mode("overwrite").parquet(f"{base}/rows/{folder}")
         new = spark.read.schema(ROWS).parquet(f"{base}/rows/{folder}")
         found = new.agg(F.count("*").alias("n"), F.max("serial").alias("last")).first()
