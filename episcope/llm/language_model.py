@@ -57,7 +57,8 @@ class Block:
             mixed = self.hashes[-1][pairs // len(vocabulary)] * np.uint64(0x9E3779B97F4A7C15) + word_hash[pairs % len(vocabulary)]
             mixed ^= mixed >> np.uint64(29)
             mixed *= np.uint64(0xBF58476D1CE4E5B9)
-            self.hashes.append(mixed ^ (mixed >> np.uint64(32)))
+            # 56 bits tell n-grams apart; words keep all 64.
+            self.hashes.append((mixed ^ (mixed >> np.uint64(32))) & ~np.uint64(255))
             self.at.append(at)
             self.context.append(context)
             self.whole.append(whole)
@@ -68,23 +69,35 @@ class Block:
         return [np.bincount(at[chosen & w], minlength=len(h)) for at, w, h in zip(self.at, self.whole, self.hashes, strict=True)]
 
     def shares(self, parts: int) -> list[list[np.ndarray]]:
-        """For each order and part of the model, the n-grams that the part owns, ordered by hash."""
+        """For each order and part of the model, the n-grams that the part owns, ordered by hash. A part owns a range of hashes."""
         out = []
         for hashes in self.hashes:
-            order = np.lexsort((hashes, hashes % np.uint64(parts)))
-            out.append(np.split(order, np.searchsorted(hashes[order] % np.uint64(parts), np.arange(1, parts))))
+            order = np.argsort(hashes)
+            owner = (hashes[order] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            out.append(np.split(order, np.searchsorted(owner, np.arange(1, parts).astype(np.uint64))))
         return out
 
 
-def narrow(values: np.ndarray) -> bytes:
-    """Counts in the least number of bytes that holds them all; the first byte tells how many."""
-    width = next(w for w in (1, 2, 4, 8) if not len(values) or values.max() < 1 << (8 * w - 1))
-    return bytes([width]) + values.astype(f"<i{width}").tobytes()
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers in few bytes: the lowest byte of each, then the next ones, compressed, as most high bytes are zero."""
+    data = values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
-def wide(data: bytes) -> np.ndarray:
-    """The inverse of `narrow`."""
-    return np.frombuffer(data, f"<i{data[0]}", offset=1).astype(np.int64)
+def unpacked(data: bytes) -> np.ndarray:
+    """The inverse of `packed`."""
+    plain = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
+def gaps(ascending: np.ndarray) -> bytes:
+    """Ascending hashes as their differences, which are smaller the more there are."""
+    return packed(np.diff(ascending, prepend=np.uint64(0)))
+
+
+def from_gaps(data: bytes) -> np.ndarray:
+    """The inverse of `gaps`."""
+    return np.cumsum(unpacked(data), dtype=np.uint64)
 
 
 def walk(block: Block, totals: list[np.ndarray], tokens: int, words: int, discount: float, leave: float) -> np.ndarray:
@@ -125,18 +138,18 @@ def language_model_scores(docs: DataFrame, order: int = 3, folds: int = 7, disco
         block = Block(table["text"].to_pylist(), order)
         counts = block.counts(~table["held_out"].to_numpy(zero_copy_only=False).astype(bool))
         rows = [
-            (part, table["block"][0].as_py(), k, block.hashes[k][at].astype("<u8").tobytes(), narrow(counts[k][at]))
+            (part, table["block"][0].as_py(), k, gaps(block.hashes[k][at]), packed(counts[k][at]))
             for k, shares in enumerate(block.shares(parts))
             for part, at in enumerate(shares)
         ]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()), strict=True)], names=["part", "block", "k", "hashes", "counts"])
 
     def answer(table: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(h, "<u8") for h in table["hashes"].to_pylist()]
+        asked = [from_gaps(h) for h in table["hashes"].to_pylist()]
         distinct, at = np.unique(np.concatenate(asked), return_inverse=True)
-        totals = np.bincount(at, np.concatenate([wide(c) for c in table["counts"].to_pylist()]), len(distinct)).astype(np.int64)
+        totals = np.bincount(at, np.concatenate([unpacked(c) for c in table["counts"].to_pylist()]), len(distinct)).astype(np.int64)
         edges = np.cumsum([len(a) for a in asked])[:-1]
-        answers = [narrow(totals[a]) for a in np.split(at, edges)]
+        answers = [packed(totals[a]) for a in np.split(at, edges)]
         same = lambda value: pa.array(np.full(len(asked), value, np.int64))
         return pa.table(
             [table["block"], table["k"], table["part"], pa.array(answers, pa.binary()), same(totals.sum()), same((totals > 0).sum())],
@@ -149,7 +162,7 @@ def language_model_scores(docs: DataFrame, order: int = 3, folds: int = 7, disco
         shares = block.shares(parts)
         tokens = words = 0
         for row in answers.to_pylist():
-            totals[row["k"]][shares[row["k"]][row["part"]]] = wide(row["totals"])
+            totals[row["k"]][shares[row["k"]][row["part"]]] = unpacked(row["totals"])
             if row["k"] == 0:
                 tokens, words = tokens + row["tokens"], words + row["words"]
         seen = totals[0][block.at[0]]

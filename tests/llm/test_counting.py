@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from episcope.llm.language_model import Block, language_model_scores
+from episcope.llm.language_model import Block, from_gaps, gaps, language_model_scores
 from episcope.llm.packing import best_fit, pack
 from episcope.llm.token_counts import piece_counter, token_counts
 
@@ -125,3 +125,13 @@ def test_language_model_equals_a_walk_in_plain_python(docs, no_docs, rows):
     assert Counter((r.doc_id, r.n_tokens, round(r.score, 6)) for r in found) == want
     assert all(r.train_tokens == total and r.held_out == out(r.doc_id) for r in found)
     assert language_model_scores(no_docs).collect() == []
+
+
+def test_hashes_of_a_block_are_sent_in_few_bytes():
+    rng = random.Random(3)
+    block = Block([" ".join(f"w{rng.randrange(5000)}" for _ in range(200_000))], 3)
+    ordered = [block.hashes[2][at] for at in block.shares(4)[2]]
+    sent = [gaps(hashes) for hashes in ordered]
+    assert all((from_gaps(data) == hashes).all() for data, hashes in zip(sent, ordered, strict=True))
+    assert sum(map(len, sent)) < 6 * len(block.hashes[2])
+    assert from_gaps(gaps(np.zeros(0, np.uint64))).size == 0
