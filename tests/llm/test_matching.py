@@ -13,6 +13,7 @@ from episcope.llm.bag_minhash import overlap, signatures
 from episcope.llm.components import components
 from episcope.llm.decontamination import benchmark_leaks
 from episcope.llm.near_duplicates import near_duplicates, to_compare, without_near_duplicates
+from episcope.llm.storage import saved
 
 from .conftest import SCHEMA, article
 
@@ -36,6 +37,14 @@ def test_components_follow_paths_and_stars(spark):
     assert components(spark.createDataFrame([], "a long, b long")).collect() == []
 
 
+def test_components_of_stars_take_no_round(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr("episcope.llm.components.saved", lambda df, name: stored.append(name) or saved(df, name))
+    links = spark.createDataFrame([(1, 5), (6, 1), (2, 7), (7, 2)], "a long, b long")
+    assert {r.node: r.root for r in components(links).collect()} == {1: 1, 5: 1, 6: 1, 2: 2, 7: 2}
+    assert stored == ["links"]
+
+
 def test_near_duplicates_equal_all_pairs(spark, docs, no_docs, rows):
     rng = random.Random(9)
     texts = []
