@@ -1,9 +1,9 @@
 """Classes of documents whose multisets of five-word runs overlap by 0.8 or more.
 
 Equal texts are one node from the start. The others meet in buckets of equal BagMinHash bands, and a bucket of more
-than a few compares its texts with one of them, its leader, instead of with each other. The leader is the text that
+than a few compares its texts with one text, its leader, instead of with each other. The leader is the text that
 meets the most others in all buckets: of edited copies that is the one they were made from, which is closer to them
-than they are to each other. Texts that both match the leader are in one class, and texts of one class need no comparison. Two others that match each other share
+than they are to each other. Buckets that overlap share one leader. Texts that both match the leader are in one class, and texts of one class need no comparison. Two others that match each other share
 a run of words that the leader lacks, as otherwise the leader would match too, unless it is longer than they are and
 only just misses. The texts of a leader that share such a run form a bucket in turn, until no bucket has a text left
 to compare. Texts filled in from one template, whose common part says nothing, thus meet in what else they share.
@@ -18,7 +18,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from episcope.llm.bag_minhash import BASE, mixed, shingles, signatures
@@ -29,6 +29,8 @@ from episcope.llm.text import map_texts
 COMPONENTS, BAND, BANDS = 64, 4, 16
 #: Buckets with fewer texts outside their largest class compare these with each other text, larger ones all with a leader.
 SMALL = 32
+#: So many of the elements that texts of a leader share most are put in order by how often they occur.
+OFTEN = 1000
 RESULT = "node long, leader long, led boolean, meetings long, length int, overlap double, beyond array<int>, spare int"
 
 
@@ -84,21 +86,39 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     return both.select("node", "leader", "led", "meetings", "shortest", "text", "leader_text").mapInArrow(run, RESULT)
 
 
-def to_compare(members: DataFrame) -> DataFrame:
+def with_shared_leaders(members: DataFrame) -> DataFrame:
+    """Gives overlapping buckets one leader: that which most texts of a bucket prefer, of the leaders of all their buckets.
+
+    A text prefers the leader that meets the most others. Copies of one text meet it in some bucket, mostly, and thus all
+    have it as their leader, also in the buckets that it is not in.
+    """
+    rank = F.struct("leader_order", "leader")
+    preferred = members.groupBy("node").agg(F.min(rank).alias("preferred"))
+    votes = members.join(preferred, "node").groupBy("bucket", "preferred").agg(F.count("*").alias("votes"))
+    elected = votes.groupBy("bucket").agg(F.min(F.struct((-F.col("votes")).alias("order"), "preferred"))["preferred"]["leader"].alias("leader"))
+    return members.drop("leader").join(elected, "bucket")
+
+
+def to_compare(members: DataFrame, shared_leaders: bool = False) -> DataFrame:
     """Pairs of `node` and `leader` in buckets whose texts have more than one `root`; `led` if it is the leader of a large bucket.
 
     The texts outside the largest class of a bucket are compared with all others if they are few, as many of one class
-    need no comparison with each other. Otherwise the bucket is large.
+    need no comparison with each other. Otherwise the bucket is large. Its leader is one of its texts, or with
+    `shared_leaders` one of those that its texts meet in any large bucket.
     """
     first = F.struct((-F.col("meetings")).alias("order"), "length", "node")
     classes = members.groupBy("bucket", "root").agg(F.min(first).alias("first"), F.min("length").alias("shortest"), F.count("*").alias("size"))
     buckets = classes.groupBy("bucket").agg(
-        F.min("first")["node"].alias("leader"), F.min("shortest").alias("shortest"), F.sum("size").alias("size"), F.max(F.struct("size", "root")).alias("most")
+        F.min("first").alias("first"), F.min("shortest").alias("shortest"), F.sum("size").alias("size"), F.max(F.struct("size", "root")).alias("most")
     )
-    buckets = buckets.filter("size > most.size").select("bucket", "leader", "shortest", F.col("most.root").alias("main"), (F.col("size") - F.col("most.size") >= SMALL).alias("large"))
+    buckets = buckets.filter("size > most.size").select(
+        "bucket", F.col("first.node").alias("leader"), F.col("first.order").alias("leader_order"), "shortest", F.col("most.root").alias("main"), (F.col("size") - F.col("most.size") >= SMALL).alias("large"))
     members = members.join(buckets, "bucket")
-    large = members.filter(F.col("large") & (F.col("node") != F.col("leader"))).select("node", "leader", "meetings", "shortest", F.lit(True).alias("led"))
-    few = members.filter(~F.col("large")).drop("leader")
+    crowd = members.filter("large")
+    if shared_leaders:
+        crowd = with_shared_leaders(crowd)
+    large = crowd.filter("node != leader").select("node", "leader", "meetings", "shortest", F.lit(True).alias("led"))
+    few = members.filter(~F.col("large")).drop("leader", "leader_order")
     others = few.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "root", "meetings")])
     small = few.filter("root != main").join(others, "bucket").filter("root != other_root and (other_root = main or node > other_node)")
     small = small.select(
@@ -115,15 +135,16 @@ def around_leaders(results: DataFrame) -> DataFrame:
     """Buckets of the texts of a leader that share an element beyond it: every two that may match have one in common.
 
     Both lack no more than `spare` - 1 of their elements beyond the leader in common, so they meet in the first `spare`
-    of each, in any order. The order is by how many texts of the leader have an element, so that what all share comes last.
+    of each, in any order that is the same for all. What many texts of the leader have comes last, so that few meet
+    there; one text in 16 tells well enough what that is, as the order changes no result.
     """
-    own = ["leader", "node", "meetings", "length", "root", "spare"]
-    elements = results.select(*own, F.size("beyond").alias("size"), F.explode("beyond").alias("element"))
-    common = elements.groupBy("leader", "element").agg(F.count("*").alias("holders")).filter("holders > 1")
-    held = elements.join(common, ["leader", "element"]).groupBy(*own, "size").agg(F.sort_array(F.collect_list(F.struct("holders", "element"))).alias("held"))
-    # Elements of no other text come first.
-    first = F.expr("slice(held, 1, greatest(spare - (size - size(held)), 0))")
-    return held.select("node", "meetings", "length", "root", "leader", F.explode(first).alias("key")).select(
+    some = results.filter(F.pmod(F.xxhash64("node"), F.lit(16)) == 0).select("leader", F.explode("beyond").alias("element"))
+    holders = some.groupBy("leader", "element").agg(F.count("*").alias("holders")).filter("holders > 1")
+    place = F.row_number().over(Window.partitionBy("leader").orderBy(F.desc("holders"), "element"))
+    often = holders.withColumn("place", place).filter(F.col("place") <= OFTEN).groupBy("leader").agg(F.sort_array(F.collect_list(F.struct("holders", "element")))["element"].alias("often"))
+    ordered = F.sort_array(F.transform("beyond", lambda e: F.struct(F.coalesce(F.array_position("often", e), F.lit(0)).alias("place"), e.alias("element"))))
+    first = F.slice(ordered, 1, F.greatest("spare", F.lit(0)))
+    return results.join(often, "leader", "left").select("node", "meetings", "length", "root", "leader", F.explode(first).alias("key")).select(
         "node", "meetings", "length", "root", F.xxhash64("leader", "key.element").alias("bucket")
     )
 
@@ -131,7 +152,7 @@ def around_leaders(results: DataFrame) -> DataFrame:
 def compared(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs of `node` and `leader` that are similar enough, of all that need a comparison to find the classes."""
     spark, folder = texts.sparkSession, new_folder(texts.sparkSession, "overlaps")
-    pairs = saved(to_compare(members), "pairs")
+    pairs = saved(to_compare(members, shared_leaders=True), "pairs")
     for turn in count():
         verified(pairs, texts, similarity).write.parquet(f"{folder}/turn={turn}")
         # One table of all turns: a union of many would be planned branch by branch.
@@ -144,7 +165,11 @@ def compared(members: DataFrame, texts: DataFrame, similarity: float) -> DataFra
         led = results.filter("led").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         leaders = led.groupBy("leader").agg(F.max("turn").alias("turn"), (F.min("root") < F.max("root")).alias("apart")).filter((F.col("turn") == turn) & F.col("apart"))
         members = around_leaders(led.join(leaders.select("leader"), "leader", "left_semi"))
-        pairs = saved(to_compare(members).join(results.select("node", "leader"), ["node", "leader"], "left_anti"), "pairs")
+        # A pair of a small bucket is compared again if a large one needs what the text holds beyond its leader.
+        done = results.select("node", "leader", F.col("led").alias("was_led"))
+        new = to_compare(members).alias("new")
+        same = (F.col("new.node") == done["node"]) & (F.col("new.leader") == done["leader"]) & (done["was_led"] | ~F.col("new.led"))
+        pairs = saved(new.join(done, same, "left_anti"), "pairs")
 
 
 def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

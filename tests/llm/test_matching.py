@@ -12,7 +12,7 @@ import corpus_pipeline
 from episcope.llm.bag_minhash import overlap, signatures
 from episcope.llm.components import components
 from episcope.llm.decontamination import benchmark_leaks
-from episcope.llm.near_duplicates import near_duplicates, to_compare, without_near_duplicates
+from episcope.llm.near_duplicates import around_leaders, near_duplicates, to_compare, without_near_duplicates
 from episcope.llm.storage import saved
 
 from .conftest import SCHEMA, article
@@ -92,6 +92,26 @@ def test_few_texts_outside_a_large_class_meet_it_without_a_leader(spark):
     assert not any(r.led for r in pairs)
 
 
+def test_large_buckets_that_overlap_have_one_leader(spark):
+    """Text 0 meets the most others but is in one of the two buckets only."""
+    members = [(i, i, 90 if i == 0 else 50 + i % 7, 100, 7) for i in range(60)] + [(i, i, 50 + i % 7, 100, 8) for i in range(10, 70)]
+    members = spark.createDataFrame(members, "node long, root long, meetings long, length int, bucket long")
+    pairs = to_compare(members, shared_leaders=True).collect()
+    assert sorted((r.node, r.leader, r.led) for r in pairs) == [(i, 0, True) for i in range(1, 70)]
+
+
+def test_texts_of_a_leader_meet_in_no_more_elements_than_needed(spark):
+    """All have elements 1 to 5; those of their own come first."""
+    rows = [(9000, i, 5, 100, i, 4, [1, 2, 3, 4, 5, *range(10 * i + 10, 10 * i + 14)]) for i in range(400)]
+    rows += [(9000, 400, 5, 100, 400, 2, [1, 2, 77777]), (9000, 401, 5, 100, 401, 2, [3, 4, 77777]), (9000, 402, 5, 100, 402, 0, [])]
+    results = spark.createDataFrame(rows, "leader long, node long, meetings long, length int, root long, spare int, beyond array<int>")
+    found = defaultdict(set)
+    for r in around_leaders(results).collect():
+        found[r.bucket].add(r.node)
+    assert sum(map(len, found.values())) == 400 * 4 + 2 * 2
+    assert {400, 401} in found.values() and max(map(len, found.values())) == 2
+
+
 def test_leaks_are_found_in_any_order(spark, docs, no_docs):
     rng = random.Random(6)
     items = [article(rng, 3) for _ in range(8)]
