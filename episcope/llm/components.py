@@ -31,3 +31,16 @@ def components(links: DataFrame) -> DataFrame:
         below = above.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).filter("a > b")
         edges = saved(below.union(least.select("a", "least")).distinct(), "links")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
+
+
+def hubs(links: DataFrame) -> DataFrame:
+    """For links between long ids `a` and `b`, every linked id (`node`) and a much linked one near it (`root`).
+
+    Ids with one root are connected, but connected ones may have several roots. It takes two steps towards more links,
+    without a round, and is enough where classes only save work.
+    """
+    both = links.select("a", "b").union(links.select("b", "a"))
+    known = both.groupBy("a").agg(F.count("*").alias("links"))
+    near = both.join(known.withColumnRenamed("a", "b"), "b").select("a", "links", "b").union(known.select("a", "links", "a"))
+    step = near.groupBy("a").agg(F.max(F.struct("links", "b"))["b"].alias("b"))
+    return step.join(step.select(F.col("a").alias("b"), F.col("b").alias("root")), "b").select(F.col("a").alias("node"), "root")

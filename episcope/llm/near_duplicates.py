@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from episcope.llm.bag_minhash import BASE, mixed, shingles, signatures
-from episcope.llm.components import components
+from episcope.llm.components import components, hubs
 from episcope.llm.storage import new_folder, saved
 from episcope.llm.text import map_texts
 
@@ -31,6 +31,9 @@ COMPONENTS, BAND, BANDS = 64, 4, 16
 SMALL = 32
 #: So many of the elements that texts of a leader share most are put in order by how often they occur.
 OFTEN = 1000
+#: So many elements of the texts of one leader are looked up together in one task.
+TOGETHER = 2_000_000
+MEMBER = "node long, meetings long, length int, root long, bucket long"
 RESULT = "node long, leader long, led boolean, meetings long, length int, overlap double, beyond array<int>, spare int"
 
 
@@ -113,7 +116,7 @@ def to_compare(members: DataFrame, shared_leaders: bool = False) -> DataFrame:
     )
     buckets = buckets.filter("size > most.size").select(
         "bucket", F.col("first.node").alias("leader"), F.col("first.order").alias("leader_order"), "shortest", F.col("most.root").alias("main"), (F.col("size") - F.col("most.size") >= SMALL).alias("large"))
-    members = members.join(buckets, "bucket")
+    members = saved(members.join(buckets, "bucket"), "meetings")
     crowd = members.filter("large")
     if shared_leaders:
         crowd = with_shared_leaders(crowd)
@@ -131,45 +134,77 @@ def to_compare(members: DataFrame, shared_leaders: bool = False) -> DataFrame:
     return large.union(small).groupBy("node", "leader").agg(F.max("led").alias("led"), F.first("meetings").alias("meetings"), F.min("shortest").alias("shortest"))
 
 
+def meeting_places(texts: pa.Table) -> pa.Table:
+    """Buckets of texts of one leader that hold the same of their `elements`; texts of one `root` alone have none.
+
+    Neighbouring runs of words mostly have the same holders, which form one bucket.
+    """
+    held = texts["elements"].combine_chunks()
+    text = np.repeat(np.arange(len(held)), held.value_lengths().to_numpy(zero_copy_only=False))
+    element = held.flatten().to_numpy(zero_copy_only=False).view(np.uint32).astype(np.uint64)
+    held = np.unique((element << np.uint64(32)) | text.astype(np.uint64))
+    element, text = held >> np.uint64(32), (held & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    first = np.flatnonzero(np.append(True, element[1:] != element[:-1])) if len(held) else np.zeros(0, int)
+    if len(first):
+        root = texts["root"].to_numpy()[text]
+        holders = np.add.reduceat(mixed(texts["node"].to_numpy().astype(np.uint64) + BASE)[text], first)
+        apart = np.flatnonzero(np.minimum.reduceat(root, first) < np.maximum.reduceat(root, first))
+        kept = np.zeros(len(first), bool)
+        kept[apart[np.unique(holders[apart], return_index=True)[1]]] = True
+        size = np.diff(np.append(first, len(held)))
+        text = text[np.repeat(kept, size)]
+        place = texts["leader"][0].as_py() % 2**64, texts["part"][0].as_py()
+        bucket = np.repeat(mixed(holders[kept] + mixed(np.array([place[0]], np.uint64) + BASE) + np.uint64(place[1])), size[kept])
+    else:
+        bucket = np.zeros(0, np.uint64)
+    members = texts.select(["node", "meetings", "length", "root"]).take(pa.array(text))
+    return members.append_column("bucket", pa.array(bucket.view(np.int64)))
+
+
 def around_leaders(results: DataFrame) -> DataFrame:
     """Buckets of the texts of a leader that share an element beyond it: every two that may match have one in common.
 
     Both lack no more than `spare` - 1 of their elements beyond the leader in common, so they meet in the first `spare`
     of each, in any order that is the same for all. What many texts of the leader have comes last, so that few meet
-    there; one text in 16 tells well enough what that is, as the order changes no result.
+    there; one text in 16 tells well enough what that is, as the order changes no result. The elements of a leader with
+    very many are looked up in several parts.
     """
     some = results.filter(F.pmod(F.xxhash64("node"), F.lit(16)) == 0).select("leader", F.explode("beyond").alias("element"))
     holders = some.groupBy("leader", "element").agg(F.count("*").alias("holders")).filter("holders > 1")
     place = F.row_number().over(Window.partitionBy("leader").orderBy(F.desc("holders"), "element"))
     often = holders.withColumn("place", place).filter(F.col("place") <= OFTEN).groupBy("leader").agg(F.sort_array(F.collect_list(F.struct("holders", "element")))["element"].alias("often"))
     ordered = F.sort_array(F.transform("beyond", lambda e: F.struct(F.coalesce(F.array_position("often", e), F.lit(0)).alias("place"), e.alias("element"))))
-    first = F.slice(ordered, 1, F.greatest("spare", F.lit(0)))
-    return results.join(often, "leader", "left").select("node", "meetings", "length", "root", "leader", F.explode(first).alias("key")).select(
-        "node", "meetings", "length", "root", F.xxhash64("leader", "key.element").alias("bucket")
-    )
+    first = F.slice(ordered, 1, F.greatest("spare", F.lit(0)))["element"]
+    parts = results.groupBy("leader").agg(F.ceil(F.sum(F.size("beyond")) / TOGETHER).cast("int").alias("parts")).filter("parts > 0")
+    texts = results.join(parts, "leader").join(often, "leader", "left").select("leader", "node", "meetings", "length", "root", "parts", first.alias("elements"))
+    texts = texts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    own = F.when(F.col("parts") == 1, F.col("elements")).otherwise(F.filter("elements", lambda e: F.pmod(e, F.col("parts")) == F.col("part")))
+    texts = texts.select("leader", "part", "node", "meetings", "length", "root", own.alias("elements")).filter(F.size("elements") > 0)
+    return texts.groupBy("leader", "part").applyInArrow(meeting_places, MEMBER)
 
 
 def compared(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs of `node` and `leader` that are similar enough, of all that need a comparison to find the classes."""
+    """The `root` of each `node` that is similar enough to another, from all comparisons that the classes need."""
     spark, folder = texts.sparkSession, new_folder(texts.sparkSession, "overlaps")
     pairs = saved(to_compare(members, shared_leaders=True), "pairs")
     for turn in count():
         verified(pairs, texts, similarity).write.parquet(f"{folder}/turn={turn}")
         # One table of all turns: a union of many would be planned branch by branch.
         results = spark.read.schema(f"{RESULT}, turn int").parquet(folder)
-        links = results.filter(F.col("overlap") >= similarity).select("node", "leader")
+        links = results.filter(F.col("overlap") >= similarity).select(F.col("node").alias("a"), F.col("leader").alias("b"))
         if pairs.filter("led").isEmpty():
-            return links
+            return components(links)
         # Only the texts of leaders with new ones can meet anew, and only those of different classes so far matter.
-        roots = components(links.select(F.col("node").alias("a"), F.col("leader").alias("b")))
-        led = results.filter("led").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        led = results.filter("led").join(hubs(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
         leaders = led.groupBy("leader").agg(F.max("turn").alias("turn"), (F.min("root") < F.max("root")).alias("apart")).filter((F.col("turn") == turn) & F.col("apart"))
-        members = around_leaders(led.join(leaders.select("leader"), "leader", "left_semi"))
+        members = saved(around_leaders(saved(led.join(leaders.select("leader"), "leader", "left_semi"), "led")), "members")
         # A pair of a small bucket is compared again if a large one needs what the text holds beyond its leader.
         done = results.select("node", "leader", F.col("led").alias("was_led"))
         new = to_compare(members).alias("new")
         same = (F.col("new.node") == done["node"]) & (F.col("new.leader") == done["leader"]) & (done["was_led"] | ~F.col("new.led"))
         pairs = saved(new.join(done, same, "left_anti"), "pairs")
+        if pairs.isEmpty():
+            return components(links)
 
 
 def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -197,8 +232,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         .dropDuplicates(["node"]),
         "candidates",
     )
-    links = compared(shared.drop("size").join(meetings, "node").withColumn("root", F.col("node")), texts, similarity)
-    roots = components(links.select(F.col("node").alias("a"), F.col("leader").alias("b")))
+    roots = compared(shared.drop("size").join(meetings, "node").withColumn("root", F.col("node")), texts, similarity)
     rooted = saved(nodes.select("node", "fingerprint", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "classes")
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return rooted.join(least, "root").select("fingerprint", "root", "class_id")

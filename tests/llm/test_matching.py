@@ -10,7 +10,7 @@ import numpy as np
 
 import corpus_pipeline
 from episcope.llm.bag_minhash import overlap, signatures
-from episcope.llm.components import components
+from episcope.llm.components import components, hubs
 from episcope.llm.decontamination import benchmark_leaks
 from episcope.llm.near_duplicates import around_leaders, near_duplicates, to_compare, without_near_duplicates
 from episcope.llm.storage import saved
@@ -45,6 +45,13 @@ def test_components_of_stars_take_no_round(spark, monkeypatch):
     assert stored == ["links"]
 
 
+def test_hubs_are_of_the_same_component(spark):
+    links = [(50, i) for i in range(40)] + [(39, 60), (70, 71), (71, 72), (72, 73), (73, 74), (74, 75)]
+    found = {r.node: r.root for r in hubs(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert all(found[i] == 50 for i in [*range(40), 50, 60])
+    assert set(found) == {*range(40), 50, 60, *range(70, 76)} and all(found[i] >= 70 for i in range(70, 76))
+
+
 def test_near_duplicates_equal_all_pairs(spark, docs, no_docs, rows):
     rng = random.Random(9)
     texts = []
@@ -101,15 +108,26 @@ def test_large_buckets_that_overlap_have_one_leader(spark):
 
 
 def test_texts_of_a_leader_meet_in_no_more_elements_than_needed(spark):
-    """All have elements 1 to 5; those of their own come first."""
+    """All have elements 1 to 5; those of their own come first, and no other text meets there."""
     rows = [(9000, i, 5, 100, i, 4, [1, 2, 3, 4, 5, *range(10 * i + 10, 10 * i + 14)]) for i in range(400)]
     rows += [(9000, 400, 5, 100, 400, 2, [1, 2, 77777]), (9000, 401, 5, 100, 401, 2, [3, 4, 77777]), (9000, 402, 5, 100, 402, 0, [])]
     results = spark.createDataFrame(rows, "leader long, node long, meetings long, length int, root long, spare int, beyond array<int>")
     found = defaultdict(set)
     for r in around_leaders(results).collect():
         found[r.bucket].add(r.node)
-    assert sum(map(len, found.values())) == 400 * 4 + 2 * 2
-    assert {400, 401} in found.values() and max(map(len, found.values())) == 2
+    assert list(found.values()) == [{400, 401}]
+
+
+def test_texts_with_the_same_elements_meet_once(spark, monkeypatch):
+    """Texts 0 to 2 share elements 10 to 49, texts 3 and 4 of one class 50 to 89, texts 2 and 5 only 90."""
+    held = [range(10, 50), range(10, 50), [*range(10, 50), 90], range(50, 90), range(50, 90), [-7, 90], [-7]]
+    rows = [(9000, i, 5, 100, 3 if i == 4 else i, len(e), [*e]) for i, e in enumerate(held)]
+    results = spark.createDataFrame(rows, "leader long, node long, meetings long, length int, root long, spare int, beyond array<int>")
+    together = around_leaders(results).collect()
+    buckets = lambda found: {frozenset(r.node for r in found if r.bucket == b) for b in {r.bucket for r in found}}
+    assert buckets(together) == {frozenset(x) for x in ((0, 1, 2), (2, 5), (5, 6))} and len(together) == 7
+    monkeypatch.setattr("episcope.llm.near_duplicates.TOGETHER", 70)
+    assert buckets(around_leaders(results).collect()) == buckets(together)
 
 
 def test_leaks_are_found_in_any_order(spark, docs, no_docs):
