@@ -3,11 +3,14 @@
 Equal texts are one node from the start. The others meet in buckets of equal BagMinHash bands, and a bucket of more
 than a few compares its texts with one text, its leader, instead of with each other. The leader is the text that
 meets the most others in all buckets: of edited copies that is the one they were made from, which is closer to them
-than they are to each other. Buckets that overlap share one leader. Texts that both match the leader are in one class, and texts of one class need no comparison. Two others that match each other share
-a run of words that the leader lacks, as otherwise the leader would match too, unless it is longer than they are and
-only just misses. The texts of a leader that share such a run form a bucket in turn, until no bucket has a text left
-to compare. Texts filled in from one template, whose common part says nothing, thus meet in what else they share.
-Classes are the connected components of the verified links.
+than they are to each other. Buckets that overlap share one leader. Texts that both match the leader are in one class and need no comparison. The
+others are compared with all texts of the leader in one task, by what tells each from the leader: two texts differ in
+the runs of words in which just one of them differs from the leader. This is exact, and short where texts are alike.
+
+Only the texts of a leader that are too many for one task are first dealt into smaller buckets. Two of them that match
+each other but not the leader share a run of words that the leader lacks, unless it is longer than they are and only
+just misses. Those that share such a run form a bucket, with a leader of its own. Classes are the connected components
+of the verified links.
 """
 
 from __future__ import annotations
@@ -33,8 +36,10 @@ SMALL = 32
 OFTEN = 1000
 #: So many elements of the texts of one leader are looked up together in one task.
 TOGETHER = 2_000_000
+#: So many elements, counted again for each text that is looked up among them, are the work of one task.
+LOOKED_UP = 5_000_000_000
 MEMBER = "node long, meetings long, length int, root long, bucket long"
-RESULT = "node long, leader long, led boolean, meetings long, length int, overlap double, beyond array<int>, spare int"
+RESULT = "node long, leader long, led boolean, meetings long, length int, overlap double, beyond array<long>, lacking array<long>, spare int"
 
 
 def fingerprint(text: Column) -> Column:
@@ -50,8 +55,10 @@ def elements(text: str) -> np.ndarray:
     return np.sort(mixed(found + repeat.astype(np.uint64) * BASE))
 
 
-def compare(own: np.ndarray, leader: np.ndarray, shortest: int, similarity: float) -> tuple[float, np.ndarray, int]:
-    """Overlap of a text with its leader, its elements beyond the leader, and how many of these a match may lack, and one.
+def compare(own: np.ndarray, leader: np.ndarray, shortest: int, similarity: float) -> tuple[float, np.ndarray, np.ndarray, int]:
+    """Overlap of a text with its leader, its elements beyond the leader, those of the leader that it lacks, and `spare`.
+
+    `spare` is how many of the elements beyond the leader a match may lack, and one.
 
     A match that the leader does not link is no shorter than the `shortest` text of the leader, which bounds from below
     how many elements beyond the leader both have.
@@ -61,16 +68,16 @@ def compare(own: np.ndarray, leader: np.ndarray, shortest: int, similarity: floa
     union = len(leader) + len(beyond)
     partner = max(shortest, similarity * len(own))
     needed = max(math.ceil(similarity / (1 + similarity) * (len(own) + partner) - 1e-6) - shared, 1)
-    return shared / union if union else 1.0, beyond, len(beyond) - needed + 1
+    return shared / union if union else 1.0, beyond, np.setdiff1d(leader, own, assume_unique=True), len(beyond) - needed + 1
 
 
 def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Compares the texts of `node` and `leader`: adds the node's length and what `compare` finds."""
+    """Compares the texts of `node` and `leader`: adds the node's length and what `compare` finds, the elements if `led`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leader, known = None, None
         for batch in batches:
-            lengths, overlaps, beyond, spare = [], [], [], []
+            lengths, overlaps, beyond, lacking, spare = [], [], [], [], []
             for name, a, b, shortest, led in zip(*(batch[c].to_pylist() for c in ("leader", "text", "leader_text", "shortest", "led")), strict=True):
                 if name != leader:  # the rows of a leader mostly follow each other
                     leader, known = name, elements(b)
@@ -78,11 +85,12 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
                 found = compare(own, known, shortest, similarity)
                 lengths.append(len(own))
                 overlaps.append(found[0])
-                beyond.append((found[1] >> np.uint64(32)).astype(np.uint32).view(np.int32) if led and found[2] > 0 else [])
-                spare.append(found[2])
-            types = (pa.int32(), pa.float64(), pa.list_(pa.int32()), pa.int32())
-            columns = [pa.array(c, t) for c, t in zip((lengths, overlaps, beyond, spare), types, strict=True)]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("node", "leader", "led", "meetings")), *columns], ["node", "leader", "led", "meetings", "length", "overlap", "beyond", "spare"])
+                beyond.append(found[1].view(np.int64) if led else [])
+                lacking.append(found[2].view(np.int64) if led else [])
+                spare.append(found[3])
+            types = (pa.int32(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32())
+            columns = [pa.array(c, t) for c, t in zip((lengths, overlaps, beyond, lacking, spare), types, strict=True)]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("node", "leader", "led", "meetings")), *columns], ["node", "leader", "led", "meetings", "length", "overlap", "beyond", "lacking", "spare"])
 
     leaders = texts.join(pairs.select(F.col("leader").alias("node")).distinct(), "node").select(F.col("node").alias("leader"), F.col("text").alias("leader_text"))
     both = texts.join(pairs, "node").join(leaders, "leader")
@@ -183,21 +191,74 @@ def around_leaders(results: DataFrame) -> DataFrame:
     return texts.groupBy("leader", "part").applyInArrow(meeting_places, MEMBER)
 
 
+def links_among(texts: pa.Table, similarity: float) -> pa.Table:
+    """Links that tie together what matches among the texts of one leader; each text of `asked` is compared with all.
+
+    `apart` holds the elements in which a text differs from the leader. Those that two texts both have there are no
+    difference between the two, so lengths and counts give their exact overlap.
+    """
+    node, length = texts["node"].to_numpy(), texts["length"].to_numpy().astype(np.int64)
+    apart = texts["apart"].combine_chunks()
+    size = apart.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    kinds, element = np.unique(apart.flatten().to_numpy(zero_copy_only=False), return_inverse=True)
+    holders = np.repeat(np.arange(len(node)), size)[np.argsort(element, kind="stable")]
+    held = np.bincount(element, minlength=len(kinds))
+    first, start = np.cumsum(held) - held, np.cumsum(size) - size
+    group = np.where(texts["linked"].to_numpy(), -1, np.arange(len(node)))
+    links = [(node[:0], node[:0])]
+    for i in np.flatnonzero(texts["asked"].to_numpy()):
+        own = element[start[i] : start[i] + size[i]]
+        times = held[own]
+        at = np.repeat(first[own] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        shared = (length + length[i] - size - size[i]) // 2 + np.bincount(holders[at], minlength=len(node))
+        union = length + length[i] - shared
+        found = np.flatnonzero((shared / np.maximum(union, 1) >= similarity) & (group != group[i]))
+        if len(found):
+            groups, one = np.unique(group[found], return_index=True)
+            links.append((np.full(len(one), node[i]), node[found[one]]))
+            group[np.isin(group, groups)] = group[i]
+    return pa.table([pa.array(np.concatenate(side)) for side in zip(*links, strict=True)], ["a", "b"])
+
+
+def within_leaders(led: DataFrame, leaders: DataFrame, similarity: float) -> DataFrame:
+    """Links `a`, `b` between the texts of each of `leaders`, whose texts fit in one task; many lookups take several."""
+    tasks = F.ceil(F.col("elements") * F.col("others") / LOOKED_UP).cast("int")
+    texts = led.join(leaders.select("leader", tasks.alias("tasks")), "leader").withColumn("linked", F.col("overlap") >= similarity)
+    texts = texts.withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
+    asked = ~F.col("linked") & (F.pmod(F.xxhash64("node"), F.col("tasks")) == F.col("task"))
+    texts = texts.select("leader", "task", "node", "length", "linked", asked.alias("asked"), F.concat("beyond", "lacking").alias("apart"))
+
+    def run(texts: pa.Table) -> pa.Table:
+        return links_among(texts, similarity)
+
+    return texts.groupBy("leader", "task").applyInArrow(run, "a long, b long")
+
+
 def compared(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The `root` of each `node` that is similar enough to another, from all comparisons that the classes need."""
-    spark, folder = texts.sparkSession, new_folder(texts.sparkSession, "overlaps")
+    spark = texts.sparkSession
+    overlaps, within = new_folder(spark, "overlaps"), new_folder(spark, "within")
     pairs = saved(to_compare(members, shared_leaders=True), "pairs")
     for turn in count():
-        verified(pairs, texts, similarity).write.parquet(f"{folder}/turn={turn}")
+        verified(pairs, texts, similarity).write.parquet(f"{overlaps}/turn={turn}")
         # One table of all turns: a union of many would be planned branch by branch.
-        results = spark.read.schema(f"{RESULT}, turn int").parquet(folder)
+        results = spark.read.schema(f"{RESULT}, turn int").parquet(overlaps)
+        led = results.filter("led")
+        # Only the texts of leaders with new ones can meet anew.
+        sizes = led.groupBy("leader").agg(
+            F.max("turn").alias("turn"), F.count("*").alias("texts"), F.count_if(F.col("overlap") < similarity).alias("others"), F.sum(F.size("beyond") + F.size("lacking")).alias("elements")
+        )
+        leaders = saved(sizes.filter((F.col("turn") == turn) & (F.col("others") > 0) & (F.col("texts") > 1)), "leaders")
+        within_leaders(led, leaders.filter(F.col("elements") <= TOGETHER), similarity).write.parquet(f"{within}/turn={turn}")
         links = results.filter(F.col("overlap") >= similarity).select(F.col("node").alias("a"), F.col("leader").alias("b"))
-        if pairs.filter("led").isEmpty():
+        links = links.union(spark.read.schema("a long, b long").parquet(within).select("a", "b"))
+        crowded = leaders.filter(F.col("elements") > TOGETHER)
+        if crowded.isEmpty():
             return components(links)
-        # Only the texts of leaders with new ones can meet anew, and only those of different classes so far matter.
-        led = results.filter("led").join(hubs(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-        leaders = led.groupBy("leader").agg(F.max("turn").alias("turn"), (F.min("root") < F.max("root")).alias("apart")).filter((F.col("turn") == turn) & F.col("apart"))
-        members = saved(around_leaders(saved(led.join(leaders.select("leader"), "leader", "left_semi"), "led")), "members")
+        # Only texts of different classes so far matter.
+        led = led.join(crowded.select("leader"), "leader", "left_semi").join(hubs(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        led = led.withColumn("beyond", F.transform("beyond", lambda e: F.shiftright(e, 32).cast("int")))
+        members = saved(around_leaders(saved(led, "led")), "members")
         # A pair of a small bucket is compared again if a large one needs what the text holds beyond its leader.
         done = results.select("node", "leader", F.col("led").alias("was_led"))
         new = to_compare(members).alias("new")

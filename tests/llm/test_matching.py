@@ -12,7 +12,7 @@ import corpus_pipeline
 from episcope.llm.bag_minhash import overlap, signatures
 from episcope.llm.components import components, hubs
 from episcope.llm.decontamination import benchmark_leaks
-from episcope.llm.near_duplicates import around_leaders, near_duplicates, to_compare, without_near_duplicates
+from episcope.llm.near_duplicates import around_leaders, elements, near_duplicates, to_compare, without_near_duplicates
 from episcope.llm.storage import saved
 
 from .conftest import SCHEMA, article
@@ -91,6 +91,35 @@ def test_near_duplicates_within_a_family_of_one_template(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: i - (i >= 2000 and i % 2) for i in range(3000)}
 
 
+def test_texts_unlike_their_leader_are_matched_in_one_turn(spark, monkeypatch):
+    """Copies of a text with 1 to 7 words changed; those with many match only some others. Smaller tasks find the same."""
+    rng = random.Random(12)
+    base = [f"{rng.getrandbits(40):x}" for _ in range(200)]
+    texts = []
+    for i in range(240):
+        copy = list(base)
+        for at in rng.sample(range(200), 1 + i % 7):
+            copy[at] = f"{rng.getrandbits(40):x}"
+        texts += [" ".join(copy)] if i % 12 else [" ".join(copy), " ".join([*copy[:-1], "changed"])]
+    sets = [elements(t) for t in texts]
+    parent = list(range(len(texts)))
+    root = lambda i: i if parent[i] == i else root(parent[i])
+    for i, j in combinations(range(len(texts)), 2):
+        shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+        if shared / (len(sets[i]) + len(sets[j]) - shared) >= 0.8:
+            parent[max(root(i), root(j))] = min(root(i), root(j))
+    expected = {i: root(i) for i in range(len(texts))}
+    assert 20 < len(set(expected.values())) < 200
+    stored = []
+    monkeypatch.setattr("episcope.llm.near_duplicates.saved", lambda df, name: stored.append(name) or saved(df, name))
+    df = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts)], SCHEMA)
+    classes = lambda: {r.doc_id: r.class_id for r in near_duplicates(df).collect()}
+    assert classes() == expected and stored.count("pairs") == 1
+    monkeypatch.setattr("episcope.llm.near_duplicates.LOOKED_UP", 20_000)
+    monkeypatch.setattr("episcope.llm.near_duplicates.TOGETHER", 3000)
+    assert classes() == expected and stored.count("pairs") > 3
+
+
 def test_few_texts_outside_a_large_class_meet_it_without_a_leader(spark):
     """Texts 0 to 999 are of one class already, the others of none."""
     members = [(i, 0 if i < 1000 else i, 5, 100, 7) for i in range(1003)] + [(i, 0, 5, 100, 8) for i in range(1000)]
